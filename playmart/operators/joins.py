@@ -80,3 +80,24 @@ def join_all_keys(left: DataFrame, right: DataFrame, key_pairs: list[tuple[str,
     _check_disjoint(left, right)
     cond = reduce(lambda x, y: x & y, [F.col(a) == F.col(b) for a, b in key_pairs])
     return left.join(right, cond, how)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Bytes of a frame's values: UTF-8 text lengths plus 8 per other value, 16 per row.
+
+    Exact for text (one scan of the frame), so a broadcast decision based on it
+    holds however the table grows.
+    """
+    parts = [F.count(F.lit(1)) * F.lit(16)]
+    for f in df.schema.fields:
+        if f.dataType.simpleString() == "string":
+            parts.append(F.coalesce(F.sum(F.octet_length(F.col(f.name))), F.lit(0)))
+        else:
+            parts.append(F.count(F.lit(1)) * F.lit(8))
+    total = reduce(lambda a, b: a + b, parts)
+    return int(df.agg(total.alias("b")).first()["b"] or 0)
+
+
+def fits_broadcast(df: DataFrame, limit_bytes: int) -> bool:
+    """True when every executor can hold a copy of ``df`` within ``limit_bytes``."""
+    return estimated_bytes(df) <= limit_bytes

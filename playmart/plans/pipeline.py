@@ -29,12 +29,13 @@ from playmart.session import work_dir
 from playmart.sources import staging, tables
 from playmart.sources.warehouse import write_table
 
+# Star tables with their builders; the fact builder already returns storage order.
 STAR_BUILDS = [
-    (FACT_SONGPLAY, lambda ev, so: star.fact_songplay(ev, so)),
-    (DIM_USER, lambda ev, so: star.dim_user(ev)),
-    (DIM_SONG, lambda ev, so: star.dim_song(so)),
-    (DIM_ARTIST, lambda ev, so: star.dim_artist(ev, so)),
-    (DIM_TIME, lambda ev, so: star.dim_time(ev)),
+    (FACT_SONGPLAY, lambda ev, so: star.fact_songplay_in_time_order(ev, so), False),
+    (DIM_USER, lambda ev, so: star.dim_user(ev), True),
+    (DIM_SONG, lambda ev, so: star.dim_song(so), True),
+    (DIM_ARTIST, lambda ev, so: star.dim_artist(ev, so), True),
+    (DIM_TIME, lambda ev, so: star.dim_time(ev), True),
 ]
 
 
@@ -48,8 +49,8 @@ def run_pipeline(spark: SparkSession, stage_events: DataFrame, stage_songs: Data
     write_table(stage_songs, SONG_STAGE, f"{warehouse}/{SONG_STAGE.name}", sort=False)
     ev = spark.read.parquet(f"{warehouse}/{EVENT_STAGE.name}")
     so = spark.read.parquet(f"{warehouse}/{SONG_STAGE.name}")
-    for spec, build in STAR_BUILDS:
-        write_table(build(ev, so), spec, f"{warehouse}/{spec.name}", mode="overwrite", sort=True)
+    for spec, build, sort in STAR_BUILDS:
+        write_table(build(ev, so), spec, f"{warehouse}/{spec.name}", mode="overwrite", sort=sort)
     return row_counts(spark, warehouse, [t.name for t in ALL_TABLES])
 
 

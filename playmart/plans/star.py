@@ -31,7 +31,7 @@ from playmart.functions import (
     weekday_flag,
 )
 from playmart.operators.filters import filter_plays, filter_sentinel
-from playmart.operators.joins import join_all_keys, join_any_key
+from playmart.operators.joins import fits_broadcast, join_all_keys, join_any_key
 from playmart.schemas import (
     DIM_ARTIST,
     DIM_SONG,
@@ -43,7 +43,7 @@ from playmart.schemas import (
 )
 from playmart.session import work_dir
 from playmart.sources import staging, tables
-from playmart.sources.warehouse import write_table
+from playmart.sources.warehouse import sorted_for_storage, write_table
 
 # Play-to-song key pairs of the fact join (matched when either is equal).
 ANY_KEY_PAIRS = [("artist", "artist_name"), ("song", "title")]
@@ -54,13 +54,15 @@ def plays(stage_events: DataFrame) -> DataFrame:
     return filter_plays(stage_events)
 
 
-def fact_songplay(stage_events: DataFrame, stage_songs: DataFrame) -> DataFrame:
-    """Fact rows: (play, song) pairs sharing the artist name or the title."""
+def _fact_sides(stage_events: DataFrame, stage_songs: DataFrame) -> tuple[DataFrame, DataFrame]:
     p = plays(stage_events).select("artist", "song", "userId", "itemInSession", "ts", "level",
                                    "location", "userAgent")
     s = filter_sentinel(stage_songs.select("artist_name", "title", "song_id", "artist_id"),
                         "song_id", SONG_ID_SENTINEL)
-    pairs = join_any_key(p, s, ANY_KEY_PAIRS, how="inner")
+    return p, s
+
+
+def _fact_columns(pairs: DataFrame) -> DataFrame:
     return pairs.select(
         concat_key("userId", "song_id", "itemInSession").alias("songplay_id"),
         cast_long("ts").alias("start_time"),
@@ -74,6 +76,36 @@ def fact_songplay(stage_events: DataFrame, stage_songs: DataFrame) -> DataFrame:
     )
 
 
+def fact_songplay(stage_events: DataFrame, stage_songs: DataFrame) -> DataFrame:
+    """Fact rows: (play, song) pairs sharing the artist name or the title."""
+    p, s = _fact_sides(stage_events, stage_songs)
+    return _fact_columns(join_any_key(p, s, ANY_KEY_PAIRS, how="inner"))
+
+
+# Largest catalog side (bytes of its values) copied to every executor for the fact join.
+FACT_BROADCAST_LIMIT = 64 * 1024 * 1024
+
+
+def fact_songplay_in_time_order(stage_events: DataFrame, stage_songs: DataFrame,
+                                broadcast_limit: int = FACT_BROADCAST_LIMIT) -> DataFrame:
+    """Fact rows range-partitioned and sorted by start_time, ready to store.
+
+    When the catalog side passes the size check, the plays are range-partitioned
+    and sorted on their time *before* a broadcast join, which keeps the streamed
+    side's partitioning and order: the fan-out rows come out in storage order
+    with no second shuffle, and range sampling reads only the plays' time column.
+    A larger catalog takes the shuffle join, then a range sort of the fact.
+    """
+    p, s = _fact_sides(stage_events, stage_songs)
+    if not fits_broadcast(s, broadcast_limit):
+        fact = _fact_columns(join_any_key(p, s, ANY_KEY_PAIRS, how="inner"))
+        return sorted_for_storage(fact, ["start_time"])
+    t = cast_long("ts")
+    ordered = p.repartitionByRange(t.asc_nulls_first()).sortWithinPartitions(t.asc_nulls_first())
+    fact = _fact_columns(join_any_key(ordered, F.broadcast(s), ANY_KEY_PAIRS, how="inner"))
+    return fact.sortWithinPartitions(F.col("start_time").asc_nulls_first())
+
+
 def dim_user(stage_events: DataFrame) -> DataFrame:
     """Distinct user tuples of plays."""
     return plays(stage_events).select(
@@ -141,7 +173,9 @@ def _store(spark: SparkSession, df: DataFrame, spec: TableSpec) -> DataFrame:
 def fact_songplay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact, refuse NULLs in its required columns, store it by start_time."""
     ev, so = _stages(spark, data_dir)
-    return _store(spark, fact_songplay(ev, so), FACT_SONGPLAY)
+    path = f"{work_dir(spark, 'star')}/{FACT_SONGPLAY.name}"
+    write_table(fact_songplay_in_time_order(ev, so), FACT_SONGPLAY, path, mode="overwrite", sort=False)
+    return spark.read.parquet(path)
 
 
 def dim_user_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,3 +147,18 @@ def test_create_warehouse(spark):
     assert cols[("dim_time", "start_time")] == "timestamp_ntz"
     assert cols[("fact_songplay", "start_time")] == "bigint"
     assert len({t for t, _ in cols}) == 7
+
+
+@pytest.mark.parametrize("limit", [None, 0])
+def test_stored_fact_in_time_order(spark, limit):
+    """Both the broadcast path and the shuffle path store the fact in time order."""
+    from playmart.schemas import FACT_SONGPLAY
+    from playmart.sources.warehouse import stored_files_sorted, write_table
+    folder = data_dir(SF)
+    ev, so = staging.stage_event_log(spark, folder), staging.stage_song_catalog(spark, folder)
+    kwargs = {} if limit is None else {"broadcast_limit": limit}
+    path = os.path.join(tempfile.mkdtemp(dir="/tmp"), "fact")
+    write_table(star.fact_songplay_in_time_order(ev, so, **kwargs), FACT_SONGPLAY, path, sort=False)
+    check = stored_files_sorted(spark, path, "start_time").first()
+    assert check.sorted
+    assert_same_bag(spark.read.parquet(path), star.FACT_SONGPLAY_SQL, folder)
