@@ -144,6 +144,22 @@ QA_CHECKS_REPORT_SQL = " UNION ALL ".join([
 ])
 
 
+def qa_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the five star tables."""
+    s = StarFrames(spark, data_dir)
+    frames = [("fact_songplay", s.fact), ("dim_user", s.user), ("dim_song", s.song),
+              ("dim_artist", s.artist), ("dim_time", s.time)]
+    return q.union_all([df.agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+                        for n, df in frames])
+
+
+QA_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, count(*) AS row_count FROM ({sql})"
+    for n, sql in [("fact_songplay", star.FACT_SONGPLAY_SQL), ("dim_user", star.DIM_USER_SQL),
+                   ("dim_song", star.DIM_SONG_SQL), ("dim_artist", star.DIM_ARTIST_SQL),
+                   ("dim_time", star.DIM_TIME_SQL)])
+
+
 def qa_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and filled-row count of every column of the raw event log."""
     return q.column_profile(tables.listen_events(spark, data_dir))

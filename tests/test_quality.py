@@ -14,6 +14,7 @@ CASES = {
     "qa_artist_duplicates": (q.qa_artist_duplicates, q.QA_ARTIST_DUPLICATES_SQL),
     "qa_time_duplicates": (q.qa_time_duplicates, q.QA_TIME_DUPLICATES_SQL),
     "qa_checks_report": (q.qa_checks_report, q.QA_CHECKS_REPORT_SQL),
+    "qa_row_counts": (q.qa_row_counts, q.QA_ROW_COUNTS_SQL),
     "qa_not_null": (q.qa_not_null, q.QA_NOT_NULL_SQL),
     "qa_max_length": (q.qa_max_length, q.QA_MAX_LENGTH_SQL),
     "qa_primary_keys": (q.qa_primary_keys, q.QA_PRIMARY_KEYS_SQL),
