@@ -26,7 +26,7 @@ from playmart.schemas import (
     SONG_STAGE,
 )
 from playmart.session import work_dir
-from playmart.sources import staging, tables
+from playmart.sources import json_files, staging, tables
 from playmart.sources.warehouse import write_table
 
 # Star tables with their builders; the fact builder already returns storage order.
@@ -61,6 +61,19 @@ def row_counts(spark: SparkSession, warehouse: str, names: list[str]) -> DataFra
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def run_pipeline_from_files(spark: SparkSession, event_prefix: str, song_path: str, warehouse: str,
+                            json_paths: list[str] | None = None) -> DataFrame:
+    """Raw JSON to stored tables in one call.
+
+    ``event_prefix`` selects the event log files by path prefix (it may end
+    inside a file name); ``song_path`` is the root of the song files, read at
+    any folder depth; ``json_paths`` optionally maps event fields to columns.
+    """
+    events = json_files.load_json_mapped(spark, event_prefix + "*", json_paths)
+    songs = json_files.load_json_auto(spark, song_path)
+    return run_pipeline(spark, events, songs, warehouse)
+
+
 def run_star_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole load over the raw tables into a fresh warehouse folder."""
     return run_pipeline(spark, staging.stage_events(tables.listen_events(spark, data_dir)),

@@ -82,6 +82,15 @@ def reload_table(df: DataFrame, spec: TableSpec, path: str) -> None:
     write_table(df, spec, path, mode="overwrite", sort=True)
 
 
+def insert_into(df: DataFrame, spec: TableSpec, table: str, overwrite: bool = False) -> None:
+    """Insert into a catalog table by column position, casting to the stored types.
+
+    ``overwrite=False`` appends (a rerun appends again); ``overwrite=True``
+    replaces the table's contents.
+    """
+    guarded(df, spec).write.insertInto(table, overwrite=overwrite)
+
+
 def write_sorted(df: DataFrame, path: str, keys: list[str], mode: str = "overwrite") -> None:
     """Store rows ordered by ``keys`` across and within files."""
     sorted_for_storage(df, keys).write.mode(mode).parquet(path)

@@ -162,3 +162,44 @@ def test_stored_fact_in_time_order(spark, limit):
     check = stored_files_sorted(spark, path, "start_time").first()
     assert check.sorted
     assert_same_bag(spark.read.parquet(path), star.FACT_SONGPLAY_SQL, folder)
+
+
+def test_pipeline_from_raw_json_files(spark):
+    """Raw JSON files in the source layout to stored tables, equal to the table-based load."""
+    folder = data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="raw-", dir="/tmp")
+    events = raw.listen_events(spark, folder)
+    songs = raw.song_catalog(spark, folder)
+    # Lay the rows out as files named like the raw log (one folder per file key, flattened).
+    month = staging.under_prefix(events, "log_data/2018/11/2018")
+    month.drop("source_file").coalesce(1).write.json(f"{root}/log_data/2018/11/2018-11-all")
+    events.where(~F.col("source_file").startswith("log_data/2018/11/2018")).drop("source_file") \
+        .coalesce(1).write.json(f"{root}/log_data/2018/11/other")
+    songs.drop("source_file").coalesce(1).write.json(f"{root}/song_data/A/B/C")
+    out = pipeline.run_pipeline_from_files(spark, f"{root}/log_data/2018/11/2018", f"{root}/song_data",
+                                           f"{root}/warehouse")
+    expected = pipeline.run_pipeline(spark, staging.stage_events(events), staging.stage_songs(songs),
+                                     f"{root}/warehouse2")
+    assert normalized(out.collect()) == normalized(expected.collect())
+
+
+def test_catalog_insert_append_and_overwrite(spark):
+    from playmart.schemas import DIM_SONG
+    from playmart.sources.warehouse import insert_into
+    pipeline.create_warehouse(spark, "playmart_ins", tempfile.mkdtemp(dir="/tmp"))
+    songs = star.dim_song(staging.stage_song_catalog(spark, data_dir("sf0.001")))
+    n = songs.count()
+    insert_into(songs, DIM_SONG, "playmart_ins.dim_song")
+    insert_into(songs, DIM_SONG, "playmart_ins.dim_song")
+    assert spark.table("playmart_ins.dim_song").count() == 2 * n
+    insert_into(songs, DIM_SONG, "playmart_ins.dim_song", overwrite=True)
+    assert normalized(spark.table("playmart_ins.dim_song").collect()) == normalized(songs.collect())
+
+
+def test_read_json_inferred(spark):
+    root = tempfile.mkdtemp(prefix="infer-", dir="/tmp")
+    with open(f"{root}/2018-11-01-events.json", "w") as f:
+        f.write('{"ts":1541106106796,"length":218.9,"userId":"80"}\n{"ts":1541106106797,"userId":"7"}\n')
+    df = json_files.read_json_inferred(spark, root)
+    types = dict(df.dtypes)
+    assert types == {"length": "double", "ts": "bigint", "userId": "string"}
