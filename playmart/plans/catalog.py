@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.filters import filter_sentinel
@@ -152,14 +152,15 @@ def catalog_match_coverage(events: DataFrame, songs: DataFrame) -> DataFrame:
                .join(both, (F.col("artist") == F.col("b_artist")) & (F.col("song") == F.col("b_song")), "left"))
     cls = (F.when(F.col("has_b"), "both").when(F.col("has_a"), "artist_only")
            .when(F.col("has_t"), "title_only").otherwise("none"))
-    counts = flagged.groupBy(cls.alias("match_class")).agg(F.sum("plays").cast("bigint").alias("plays"))
-    # The four classes as rows, so that a class without plays still appears.
-    classes = counts.select(F.explode(F.array(*[F.lit(c) for c in MATCH_CLASSES])).alias("c")).distinct()
-    all_classes = (classes.join(counts, F.col("c") == F.col("match_class"), "left")
-                   .select(F.col("c").alias("match_class"),
-                           F.coalesce(F.col("plays"), F.lit(0)).cast("bigint").alias("plays")))
-    total = F.sum("plays").over(Window.partitionBy())
-    return all_classes.withColumn("share", F.try_divide(F.col("plays").cast("double"), total))
+    # One row of per-class sums, then one output row per class (a class without plays gets 0).
+    sums = flagged.select(cls.alias("c"), "plays").agg(
+        F.sum("plays").alias("_total"),
+        *[F.coalesce(F.sum(F.when(F.col("c") == name, F.col("plays"))), F.lit(0)).alias(f"_c{i}")
+          for i, name in enumerate(MATCH_CLASSES)])
+    rows = F.array(*[F.struct(F.lit(name).alias("match_class"), F.col(f"_c{i}").cast("bigint").alias("plays"),
+                              F.try_divide(F.col(f"_c{i}").cast("double"), F.col("_total")).alias("share"))
+                     for i, name in enumerate(MATCH_CLASSES)])
+    return sums.select(F.inline(rows))
 
 
 CATALOG_MATCH_COVERAGE_SQL = """
