@@ -54,15 +54,16 @@ def plays(stage_events: DataFrame) -> DataFrame:
     return filter_plays(stage_events)
 
 
-def _fact_sides(stage_events: DataFrame, stage_songs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _fact_sides(stage_events: DataFrame, stage_songs: DataFrame,
+                carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     p = plays(stage_events).select("artist", "song", "userId", "itemInSession", "ts", "level",
-                                   "location", "userAgent")
+                                   "location", "userAgent", *carry)
     s = filter_sentinel(stage_songs.select("artist_name", "title", "song_id", "artist_id"),
                         "song_id", SONG_ID_SENTINEL)
     return p, s
 
 
-def _fact_columns(pairs: DataFrame) -> DataFrame:
+def _fact_columns(pairs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return pairs.select(
         concat_key("userId", "song_id", "itemInSession").alias("songplay_id"),
         cast_long("ts").alias("start_time"),
@@ -73,13 +74,17 @@ def _fact_columns(pairs: DataFrame) -> DataFrame:
         cast_int("itemInSession").alias("session_id"),
         F.col("location"),
         F.col("userAgent").alias("user_agent"),
+        *carry,
     )
 
 
-def fact_songplay(stage_events: DataFrame, stage_songs: DataFrame) -> DataFrame:
-    """Fact rows: (play, song) pairs sharing the artist name or the title."""
-    p, s = _fact_sides(stage_events, stage_songs)
-    return _fact_columns(join_any_key(p, s, ANY_KEY_PAIRS, how="inner"))
+def fact_songplay(stage_events: DataFrame, stage_songs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Fact rows: (play, song) pairs sharing the artist name or the title.
+
+    ``carry`` names extra play columns passed through after the fact columns.
+    """
+    p, s = _fact_sides(stage_events, stage_songs, carry)
+    return _fact_columns(join_any_key(p, s, ANY_KEY_PAIRS, how="inner"), carry)
 
 
 # Largest catalog side (bytes of its values) copied to every executor for the fact join.

@@ -13,15 +13,28 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: adaptive execution (runtime re-planning, skew
-# splitting, partition coalescing) and ANSI casts so that bad text fails loudly.
+# Settings the jobs are designed for:
+# - adaptive execution re-plans at runtime: it starts from many shuffle partitions
+#   and coalesces them to the advisory size, splits skewed join partitions, and
+#   switches to broadcast joins when a side turns out small;
+# - ANSI casts make bad text fail loudly instead of turning into NULL;
+# - streaming state lives in RocksDB with changelog checkpoints, so state larger
+#   than executor memory spills to local disk and checkpoints stay incremental.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -88,12 +88,14 @@ def test_append_replays_unrecorded_file_without_doubling(spark):
     root = tempfile.mkdtemp(dir="/tmp")
     table, log = f"{root}/fact", f"{root}/log"
 
-    def read_file(key):
-        return events.where(F.col("source_file") == key)
-    storage.append_files_once(spark, read_file, songs, files[:2], table, log)
+    def read_files(keys):
+        return events.where(F.col("source_file").isin(keys))
+    storage.append_files_once(spark, read_files, songs, files[:2], table, log)
     # A run that stored the second file but stopped before recording it: replay it.
-    storage.append_files_once(spark, read_file, songs, files[1:2], table, f"{root}/other-log")
-    storage.append_files_once(spark, read_file, songs, files, table, log)
+    storage.append_files_once(spark, read_files, songs, files[1:2], table, f"{root}/other-log")
+    # The rest in steps of three files, stopped once after the first step.
+    storage.append_files_once(spark, read_files, songs, files, table, log, max_steps=1, files_per_step=3)
+    storage.append_files_once(spark, read_files, songs, files, table, log, files_per_step=3)
     got = spark.read.parquet(table).drop("source_file")
     assert_same_bag(got, star.FACT_SONGPLAY_SQL, folder)
 
