@@ -115,3 +115,13 @@ def test_quarantine_job_reads_back(spark):
     assert out.columns == ["source_file", "line_no", "rules"]
     assert all(list(r.rules) == sorted(set(r.rules)) and r.rules for r in out.collect())
     assert Counter(len(r.rules) for r in out.collect())
+
+
+def test_lone_surrogate_escape_does_not_break_a_batch(spark):
+    # Made-up lines: one carries an escaped lone surrogate, as broken writers produce.
+    rows = [("f.json", 1, '{"artist":"A\\ud800B","userId":"7"}'), ("f.json", 2, '{"artist":"\\u00e5"}')]
+    df = spark.createDataFrame(rows, "source_file string, line_no bigint, line string")
+    got = {r.line_no: r.artist for r in log_lines.good_rows(log_lines.parse(df)).collect()}
+    assert got == {1: "A?B", 2: "\u00e5"}
+    keys = {r.key_name for r in log_lines.infer_schema(df).collect()}
+    assert keys == {"artist", "userId"}
