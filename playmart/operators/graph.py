@@ -5,8 +5,8 @@ node the least label of its left neighbours and every left node the least label
 of its right neighbours, until no label changes. Each round is two grouped
 minimum aggregations (map-side partial, so a hub node with millions of edges
 costs one partial row per partition). Labels are written to the shared
-checkpoint folder after every round, which cuts the lineage and lets a restarted
-job resume from stored labels instead of recomputing every round.
+checkpoint folder after every round, which cuts the lineage: work lost with an
+executor is recomputed from the last stored round, not from the first.
 """
 
 from __future__ import annotations
