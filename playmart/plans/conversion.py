@@ -103,10 +103,24 @@ def observable(features: DataFrame, last_ts: int, horizon_days: int = 7) -> Data
     return features.where(F.col("window_end") + F.lit(horizon_days * _DAY_MS) <= F.lit(last_ts))
 
 
+def score_constant(features: DataFrame, rate: float) -> DataFrame:
+    """Every listener scored with the observed switch rate (the best model without both classes)."""
+    return features.select(F.col("userId").alias("user_id"), *FEATURES, "converted",
+                           F.lit(rate).alias("conversion_probability"), F.lit(rate >= 0.5).alias("predicted"))
+
+
 def predict_paid_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every early-free listener of the month with a model fitted on observable ones."""
+    """Score every early-free listener of the month with a model fitted on observable ones.
+
+    When the observable listeners hold only one class (all stayed, or all
+    switched), every listener gets the observed rate instead.
+    """
     events = tables.listen_events(spark, data_dir)
     feats = early_features(events)
     last_ts = month_events(events).agg(F.max("ts")).first()[0]
-    model = fit_conversion_model(observable(feats, last_ts))
-    return score(model, feats)
+    labelled = observable(feats, last_ts) if last_ts is not None else feats.limit(0)
+    counts = labelled.agg(F.count_if("converted").alias("pos"), F.count(F.lit(1)).alias("n")).first()
+    pos, n = counts["pos"] or 0, counts["n"] or 0
+    if pos == 0 or pos == n:
+        return score_constant(feats, float(pos) / n if n else 0.0)
+    return score(fit_conversion_model(labelled), feats)

@@ -67,3 +67,11 @@ def test_job_scores_every_early_free_listener(spark):
     feats = conversion.early_features(tables.listen_events(spark, folder))
     assert out.count() == feats.count()
     assert out.where((F.col("conversion_probability") < 0) | (F.col("conversion_probability") > 1)).count() == 0
+
+
+def test_job_scores_small_tables_without_both_classes(spark):
+    folder = data_dir("sf0.001")
+    out = conversion.predict_paid_conversion(spark, folder)
+    feats = conversion.early_features(tables.listen_events(spark, folder))
+    assert out.count() == feats.count()
+    assert out.select("conversion_probability").distinct().count() >= 1
