@@ -27,7 +27,7 @@ from playmart.schemas import (
 )
 from playmart.session import work_dir
 from playmart.sources import json_files, staging, tables
-from playmart.sources.warehouse import write_table
+from playmart.sources.warehouse import guarded, sorted_for_storage, write_table
 
 # Star tables with their builders; the fact builder already returns storage order.
 STAR_BUILDS = [
@@ -93,6 +93,42 @@ UNION ALL SELECT 'dim_time', count(*) FROM ({star.DIM_TIME_SQL})
 """
 
 
+def store_star_bucketed(spark: SparkSession, stage_events: DataFrame, stage_songs: DataFrame,
+                        namespace: str, location: str, buckets: int = 64) -> None:
+    """Store the fact and the time dimension as catalog tables bucketed on the time key.
+
+    Both tables are hashed into the same number of buckets on the same bigint key
+    and sorted within each bucket, so joining them on ``start_time = time_key``
+    needs no shuffle and no sort on either side. The other dimensions are
+    stored sorted by their keys. Existing tables of these names are replaced.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    # Tables bucketed for the time join, with their bucket key; the rest are range-sorted.
+    bucket_keys = {FACT_SONGPLAY.name: "start_time", DIM_TIME.name: "time_key"}
+    builds = [(FACT_SONGPLAY, star.fact_songplay(stage_events, stage_songs)),
+              (DIM_USER, star.dim_user(stage_events)), (DIM_SONG, star.dim_song(stage_songs)),
+              (DIM_ARTIST, star.dim_artist(stage_events, stage_songs)), (DIM_TIME, star.dim_time(stage_events))]
+    for spec, df in builds:
+        rows = guarded(df, spec)
+        key = bucket_keys.get(spec.name)
+        if key is None:
+            writer = sorted_for_storage(rows, spec.sort_key).write
+        else:
+            writer = rows.write.bucketBy(buckets, key).sortBy(key)
+        (writer.mode("overwrite").option("path", f"{location}/{spec.name}")
+         .saveAsTable(f"`{namespace}`.`{spec.name}`"))
+
+
+def plays_by_weekday_flag_from_tables(spark: SparkSession, namespace: str) -> DataFrame:
+    """The dashboard query over stored star tables: fact rows, listeners, songs per (weekday, hour)."""
+    fact = spark.table(f"`{namespace}`.`{FACT_SONGPLAY.name}`")
+    time = spark.table(f"`{namespace}`.`{DIM_TIME.name}`")
+    return (fact.join(time, fact["start_time"] == time["time_key"])
+            .groupBy("weekday", "hour")
+            .agg(F.count(F.lit(1)).alias("fact_rows"), F.count_distinct("user_id").alias("users"),
+                 F.count_distinct("song_id").alias("songs")))
+
+
 def create_warehouse(spark: SparkSession, namespace: str, location: str) -> DataFrame:
     """Create the namespace and the seven empty, typed tables at ``location``.
 

@@ -205,3 +205,28 @@ def test_read_json_inferred(spark):
     df = json_files.read_json_inferred(spark, root)
     types = dict(df.dtypes)
     assert types == {"length": "double", "ts": "bigint", "userId": "string"}
+
+
+def test_bucketed_star_joins_without_shuffle(spark):
+    from playmart.plans import reports
+    folder = data_dir(SF)
+    ev, so = staging.stage_event_log(spark, folder), staging.stage_song_catalog(spark, folder)
+    pipeline.store_star_bucketed(spark, ev, so, "playmart_bucketed", tempfile.mkdtemp(dir="/tmp"), buckets=8)
+    # Without broadcasts, as when both tables are large: the join must still not shuffle.
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        out = pipeline.plays_by_weekday_flag_from_tables(spark, "playmart_bucketed")
+        assert_same_bag(out, reports.STAR_PLAYS_BY_WEEKDAY_FLAG_SQL, folder)
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin" in plan, plan
+    assert "hashpartitioning(start_time" not in plan and "hashpartitioning(time_key" not in plan, plan
+    assert_same_bag(spark.table("playmart_bucketed.fact_songplay"), star.FACT_SONGPLAY_SQL, folder)
