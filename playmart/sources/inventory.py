@@ -64,7 +64,8 @@ WITH n AS (
   UNION ALL SELECT source_file, count(*) FROM song_catalog GROUP BY source_file
   UNION ALL SELECT source_file, count(*) FROM log_lines WHERE regexp_matches(line, '\\S') GROUP BY source_file),
 c AS (SELECT source_file, CAST(sum(n) AS BIGINT) AS records FROM n GROUP BY source_file)
-SELECT o.object_key, o.size_bytes, o.last_modified, CAST(coalesce(c.records, 0) AS BIGINT) AS records
+SELECT o.object_key, o.size_bytes, timezone('UTC', o.last_modified) AS last_modified,
+       CAST(coalesce(c.records, 0) AS BIGINT) AS records
 FROM bucket_objects o LEFT JOIN c ON o.object_key = c.source_file
 WHERE starts_with(o.object_key, 'log_data/') AND NOT ends_with(o.object_key, '/')
 """
@@ -77,7 +78,7 @@ def new_files_since(spark: SparkSession, data_dir: str, prefix: str = "log_data/
 
 
 NEW_FILES_SINCE_SQL = """
-SELECT object_key, last_modified, size_bytes FROM bucket_objects
+SELECT object_key, timezone('UTC', last_modified) AS last_modified, size_bytes FROM bucket_objects
 WHERE starts_with(object_key, 'log_data/2018/') AND ends_with(object_key, '.json') AND size_bytes > 0
   AND last_modified > TIMESTAMPTZ '2018-12-01 00:00:00+00'
 """
