@@ -102,7 +102,7 @@ def store_star_bucketed(spark: SparkSession, stage_events: DataFrame, stage_song
     needs no shuffle and no sort on either side. The other dimensions are
     stored sorted by their keys. Existing tables of these names are replaced.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
     # Tables bucketed for the time join, with their bucket key; the rest are range-sorted.
     bucket_keys = {FACT_SONGPLAY.name: "start_time", DIM_TIME.name: "time_key"}
     builds = [(FACT_SONGPLAY, star.fact_songplay(stage_events, stage_songs)),
@@ -136,7 +136,7 @@ def create_warehouse(spark: SparkSession, namespace: str, location: str) -> Data
     place (the tables are external). Returns each table's columns and types as
     the catalog reports them.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
     for spec in ALL_TABLES:
         spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{spec.name}`")
         cols = ", ".join(f"`{c}` {t.simpleString()}" for c, t in spec.columns)
