@@ -23,7 +23,6 @@ from pyspark.sql import SparkSession
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
@@ -40,6 +39,12 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Cluster only: start shuffles wide so adaptive execution can coalesce them to the
+# advisory size; on a local master this would only add per-block overhead.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4000",
+}
+
 
 def build_session(master: str | None = None, app_name: str = "playmart",
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -47,7 +52,8 @@ def build_session(master: str | None = None, app_name: str = "playmart",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
+    local = (master or "").startswith("local")
+    for key, value in {**RECOMMENDED_CONF, **({} if local else CLUSTER_CONF), **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
