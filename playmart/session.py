@@ -52,10 +52,14 @@ def build_session(master: str | None = None, app_name: str = "playmart",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    local = (master or "").startswith("local")
-    for key, value in {**RECOMMENDED_CONF, **({} if local else CLUSTER_CONF), **(extra or {})}.items():
+    for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if not spark.sparkContext.master.startswith("local"):
+        for key, value in CLUSTER_CONF.items():
+            if key not in (extra or {}):
+                spark.conf.set(key, value)
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
