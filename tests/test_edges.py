@@ -106,6 +106,7 @@ def test_empty_user_id_on_a_play_fails_the_cast(spark, stages):
 
 def test_missing_null_empty_and_unknown_keys(spark):
     root = tempfile.mkdtemp(prefix="keys-", dir="/tmp")
+    # A made-up line with a JSON null, an empty string and an unknown key.
     with open(f"{root}/2018-11-01-events.json", "w") as f:
         f.write('{"artist":null,"auth":"","unknownKey":5}\n')
     row = json_files.load_json_mapped(spark, root).first()
@@ -116,6 +117,7 @@ def test_missing_null_empty_and_unknown_keys(spark):
 def test_song_files_three_folders_deep(spark):
     root = tempfile.mkdtemp(prefix="songs-", dir="/tmp")
     os.makedirs(f"{root}/A/B/C")
+    # A made-up song record three folders deep.
     with open(f"{root}/A/B/C/TRX.json", "w") as f:
         f.write('{"song_id":"SO9","title":"Deep","duration":218.90,"year":0,"num_songs":1}\n')
     rows = json_files.load_json_auto(spark, root).collect()

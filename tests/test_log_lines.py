@@ -78,6 +78,7 @@ def test_infer_schema_matches_brute_force(spark, lines):
     assert got == expected
 
 
+# Made-up lines covering the shapes a raw log line can take.
 @pytest.mark.parametrize("text, ok", [
     ('{"a":1}', True), ('  {"a":1}\r\n', True), ('{"a":1}{"a":2}', False), ('{"a":1} {"b":2}', False),
     ('', False), ('{oops', False), ('[1]', False), ('123', False), ('{"a":NaN}', False),
@@ -88,6 +89,7 @@ def test_decode_object_edges(text, ok):
 
 
 def test_number_spelling_kept():
+    # A made-up line with each kind of number spelling.
     obj = decode_object('{"ts":1543800000123.0,"n":12,"e":1e5,"b":true}')
     from playmart.functions.json_text import as_text
     assert [as_text(obj[k]) for k in ("ts", "n", "e", "b")] == ["1543800000123.0", "12", "1e5", "true"]

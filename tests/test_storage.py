@@ -30,6 +30,7 @@ def test_run_star_etl_counts_and_rerun(spark):
 def test_not_null_violation_refuses_write(spark):
     from playmart.schemas import DIM_USER
     from playmart.sources.warehouse import write_table
+    # A made-up user row whose level is NULL.
     bad = spark.createDataFrame([(1, "A", "B", "F", None)], "user_id int, first_name string, "
                                 "last_name string, gender string, level string")
     path = os.path.join(tempfile.mkdtemp(prefix="nn-", dir="/tmp"), "dim_user")
@@ -131,6 +132,7 @@ def test_json_round_trip_equals_staging(spark):
 
 def test_prefix_scan_and_malformed_record(spark):
     root = tempfile.mkdtemp(prefix="pfx-", dir="/tmp")
+    # Made-up log files: a dated one, an undated one, and later a broken record.
     with open(f"{root}/2018-11-01-events.json", "w") as f:
         f.write('{"ts":1540919166796.0,"length":218.90,"userId":"","extra":1}\n')
     with open(f"{root}/other.json", "w") as f:
@@ -200,6 +202,7 @@ def test_catalog_insert_append_and_overwrite(spark):
 
 def test_read_json_inferred(spark):
     root = tempfile.mkdtemp(prefix="infer-", dir="/tmp")
+    # Made-up event lines.
     with open(f"{root}/2018-11-01-events.json", "w") as f:
         f.write('{"ts":1541106106796,"length":218.9,"userId":"80"}\n{"ts":1541106106797,"userId":"7"}\n')
     df = json_files.read_json_inferred(spark, root)
