@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.aggregates import count_rows
 from playmart.plans import star
 from playmart.schemas import (
     ALL_TABLES,
@@ -56,8 +57,8 @@ def run_pipeline(spark: SparkSession, stage_events: DataFrame, stage_songs: Data
 
 def row_counts(spark: SparkSession, warehouse: str, names: list[str]) -> DataFrame:
     """Stored rows per table."""
-    parts = [spark.read.parquet(f"{warehouse}/{n}")
-             .agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for n in names]
+    parts = [count_rows(spark.read.parquet(f"{warehouse}/{n}"), "row_count")
+             .select(F.lit(n).alias("table_name"), "row_count") for n in names]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators import quality as q
-from playmart.operators.aggregates import top_k_groups
+from playmart.operators.aggregates import count_rows, preview_rows, top_k_groups
 from playmart.operators.filters import lookup_rows, search_like
 from playmart.operators.joins import join_all_keys, join_any_key
 from playmart.plans import reports, star
@@ -149,7 +149,7 @@ def qa_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     s = StarFrames(spark, data_dir)
     frames = [("fact_songplay", s.fact), ("dim_user", s.user), ("dim_song", s.song),
               ("dim_artist", s.artist), ("dim_time", s.time)]
-    return q.union_all([df.agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+    return q.union_all([count_rows(df, "row_count").select(F.lit(n).alias("table_name"), "row_count")
                         for n, df in frames])
 
 
@@ -251,7 +251,7 @@ GROUP BY artist_id
 
 def preview_staging_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """A handful of event staging rows."""
-    return staging.stage_event_log(spark, data_dir).limit(n)
+    return preview_rows(staging.stage_event_log(spark, data_dir), n)
 
 
 def lookup_user_rows(spark: SparkSession, data_dir: str, user_id: int = 26) -> DataFrame:

@@ -30,7 +30,8 @@ from playmart.functions import (
     utc_seconds_ntz,
     weekday_flag,
 )
-from playmart.operators.filters import filter_plays, filter_sentinel
+from playmart.operators.aggregates import distinct_rows
+from playmart.operators.filters import filter_plays, filter_sentinel, project_rename
 from playmart.operators.joins import fits_broadcast, join_all_keys, join_any_key
 from playmart.schemas import (
     DIM_ARTIST,
@@ -113,24 +114,24 @@ def fact_songplay_in_time_order(stage_events: DataFrame, stage_songs: DataFrame,
 
 def dim_user(stage_events: DataFrame) -> DataFrame:
     """Distinct user tuples of plays."""
-    return plays(stage_events).select(
+    return distinct_rows(plays(stage_events), [
         cast_int("userId").alias("user_id"),
         F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"),
         F.col("gender"),
         F.col("level"),
-    ).distinct()
+    ])
 
 
 def dim_song(stage_songs: DataFrame) -> DataFrame:
     """Distinct song tuples over the whole catalog after the casts."""
-    return stage_songs.select(
+    return distinct_rows(stage_songs, [
         F.col("song_id"),
         F.col("title"),
         F.col("artist_id"),
         cast_int("year").alias("year"),
         round_duration(F.col("duration").cast("double")).alias("duration"),
-    ).distinct()
+    ])
 
 
 def dim_artist(stage_events: DataFrame, stage_songs: DataFrame) -> DataFrame:
@@ -140,22 +141,21 @@ def dim_artist(stage_events: DataFrame, stage_songs: DataFrame) -> DataFrame:
     map-side partial aggregation, so the semi-join meets one row per pair
     instead of one per play.
     """
-    played = plays(stage_events).select(F.col("artist").alias("p_artist"),
-                                        F.col("song").alias("p_song")).distinct()
+    played = distinct_rows(project_rename(plays(stage_events), {"artist": "p_artist", "song": "p_song"}))
     matched = join_all_keys(stage_songs, played,
                             [("artist_name", "p_artist"), ("title", "p_song")], how="left_semi")
-    return matched.select(
+    return distinct_rows(matched, [
         F.col("artist_id"),
         F.col("artist_name").alias("name"),
         F.col("artist_location").alias("location"),
         cast_coordinate("artist_latitude").alias("latitude"),
         cast_coordinate("artist_longitude").alias("longitude"),
-    ).distinct()
+    ])
 
 
 def dim_time(stage_events: DataFrame) -> DataFrame:
     """One row per distinct play millisecond with UTC calendar parts."""
-    keys = plays(stage_events).select(cast_long("ts").alias("time_key")).distinct()
+    keys = distinct_rows(plays(stage_events), [cast_long("ts").alias("time_key")])
     start = utc_seconds_ntz(F.col("time_key"))
     return keys.select(
         F.col("time_key"),
