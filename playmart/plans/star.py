@@ -105,9 +105,12 @@ def fact_songplay_in_time_order(stage_events: DataFrame, stage_songs: DataFrame,
     p, s = _fact_sides(stage_events, stage_songs)
     if not fits_broadcast(s, broadcast_limit):
         fact = _fact_columns(join_any_key(p, s, ANY_KEY_PAIRS, how="inner"))
-        return sorted_for_storage(fact, ["start_time"])
+        return sorted_for_storage(fact, ["start_time"], spread=["songplay_id"])
     t = cast_long("ts")
-    ordered = p.repartitionByRange(t.asc_nulls_first()).sortWithinPartitions(t.asc_nulls_first())
+    # The play's user and position spread a millisecond shared by many plays over
+    # several ranges; files still hold non-decreasing times.
+    ordered = (p.repartitionByRange(t.asc_nulls_first(), F.col("userId"), F.col("itemInSession"))
+               .sortWithinPartitions(t.asc_nulls_first()))
     fact = _fact_columns(join_any_key(ordered, F.broadcast(s), ANY_KEY_PAIRS, how="inner"))
     return fact.sortWithinPartitions(F.col("start_time").asc_nulls_first())
 

@@ -48,15 +48,18 @@ def guarded(df: DataFrame, spec: TableSpec) -> DataFrame:
     return out
 
 
-def sorted_for_storage(df: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFrame:
+def sorted_for_storage(df: DataFrame, keys: list[str] | tuple[str, ...],
+                       spread: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Range-partition on the keys and sort each partition.
 
-    Files written from the result hold ascending, non-overlapping key ranges, so
-    Parquet min/max statistics let later scans skip files. Adaptive execution may
-    merge neighbouring ranges, which keeps the order.
+    Files written from the result hold ascending key ranges that meet at most at
+    their ends, so Parquet min/max statistics let later scans skip files.
+    ``spread`` columns refine the ranges so that a key value shared by many rows
+    is split over several tasks. Adaptive execution may merge neighbouring
+    ranges, which keeps the order.
     """
     cols = [F.col(k).asc_nulls_first() for k in keys]
-    return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+    return df.repartitionByRange(*cols, *[F.col(c) for c in spread]).sortWithinPartitions(*cols)
 
 
 def write_table(df: DataFrame, spec: TableSpec, path: str, mode: str = "overwrite",

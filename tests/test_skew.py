@@ -76,3 +76,30 @@ def test_hot_artist_is_split_before_an_aggregation(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_hot_source_file_is_spread_when_indexed(spark):
+    """A source file holding a third of all rows is written by several tasks, not one."""
+    import os
+    import tempfile
+    from playmart.plans.storage import index_by
+    # Made-up events: file "hot.json" holds a third of them.
+    rows = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot.json"))
+        .otherwise(F.concat(F.lit("f"), (F.col("id") % 50).cast("string"), F.lit(".json"))).alias("source_file"),
+        F.col("id").alias("ts"))
+    # Tiny partitions would be merged back by adaptive execution; at scale each
+    # range is already near the advisory size, so keep them apart here.
+    settings = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        path = os.path.join(tempfile.mkdtemp(prefix="index-", dir="/tmp"), "by_file")
+        stored = index_by(spark, rows, "source_file", path)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    hot_files = [f for f in os.listdir(os.path.join(path, "source_file=hot.json")) if f.endswith(".parquet")]
+    assert len(hot_files) > 1
+    assert stored.where(F.col("source_file") == "hot.json").count() == 10000
