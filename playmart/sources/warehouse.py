@@ -104,12 +104,14 @@ def write_partitioned_by_day(fact: DataFrame, path: str, time_column: str = "sta
 
     Dynamic partition overwrite replaces only the folders of the dates present
     in ``fact``, so rewriting one day leaves every other day untouched. Rows are
-    range-partitioned on time first, so each day spreads over many tasks even
-    when one day is far larger than the others.
+    range-partitioned on time first (then on the row key, so that even one busy
+    millisecond splits), so each day spreads over many tasks even when one day is
+    far larger than the others.
     """
     with_day = fact.withColumn("play_date", utc_date(F.col(time_column)))
     cols = [F.col(time_column).asc_nulls_first()]
-    (with_day.repartitionByRange(*cols).sortWithinPartitions(*cols)
+    spread = [F.col(c) for c in ("songplay_id",) if c in fact.columns]
+    (with_day.repartitionByRange(*cols, *spread).sortWithinPartitions(*cols)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("play_date").parquet(path))
 
