@@ -403,8 +403,8 @@ HAVING count(*) FILTER (WHERE event_date < file_date) > 0
 # --- jobs over a data folder ----------------------------------------------------
 
 def _job(builder):
-    def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return builder(tables.listen_events(spark, data_dir))
+    def run(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+        return builder(tables.listen_events(spark, data_dir), **params)
     run.__name__ = builder.__name__ + "_job"
     run.__doc__ = builder.__doc__
     return run
