@@ -81,7 +81,8 @@ def test_later_passages_go(spark):
     out = {r.row.doc_id: r.text for r in drop_repeated_passages(docs).collect()}
     assert out[1] == "\n".join(a) and out[3] == "\n".join(rows[3]) and out[6] == "\n".join(rows[6])
     assert out[2] == "\n".join(b)
-    assert out[4] == notice or out[4] == "\n".join(rows[4])  # b's own lines are split in document 2
+    # Document 2 parts b's first two lines from the others, so only the others repeat as a passage.
+    assert out[4] == "\n".join([*b[:2], notice])
     assert out[None] == "" and out[7] is None
     kept = {line for text in out.values() for line in (text or "").split("\n")}
     assert {line for lines in rows.values() for line in lines} <= kept
