@@ -26,8 +26,8 @@ from playmart.llm.vocabulary import (
     REMEMBERED_WORDS,
     Ragged,
     WordIndex,
-    spelling,
-    text_keys,
+    cut_text,
+    spellings,
     text_slices,
 )
 
@@ -122,7 +122,7 @@ class BytePairs:
 
     def _forget(self) -> None:
         # Pieces of text between white space, and the words that the pattern makes of them.
-        self.pieces, self.parts, self.plain = WordIndex(), Ragged(np.int64), np.zeros(0, bool)
+        self.pieces, self.parts, self.sure = WordIndex(), Ragged(np.int64), np.zeros(0, bool)
         self.words, self.ids = WordIndex(), Ragged(np.int32)
 
     def _bulk(self, spelled: list[str]) -> list[np.ndarray]:
@@ -162,17 +162,18 @@ class BytePairs:
         """Ids of each whole text; none for a NULL or an empty one."""
         if len(self.pieces) > REMEMBERED_WORDS:
             self._forget()
-        numbers = []
+        cut = []
         for text in texts:
-            keys = text_keys(text or "")
-            numbers.append(np.fromiter(map(self.pieces.__getitem__, keys), np.int64, len(keys)))
+            head, *rest = cut_text(text or "")
+            cut.append((head, np.fromiter(map(self.pieces.__getitem__, rest), np.int64, len(rest))))
         fresh, self.pieces.fresh = self.pieces.fresh, []
-        pieces = list(map(spelling, fresh))
-        parts = [self._words(p or "") for p in pieces]
-        self.plain = np.append(self.plain, np.array([p is not None for p in pieces], bool))
+        pieces, sure = spellings(fresh)
+        parts = list(map(self._words, pieces))
+        self.sure = np.append(self.sure, sure)
         self.parts.append(np.fromiter(chain.from_iterable(parts), np.int64), np.array(list(map(len, parts)), np.int64))
-        words = [self.parts.gather(n)[0] if self.plain[n].all() else np.array(self._words(text), np.int64)
-                 for n, text in zip(numbers, texts)]
+        words = [np.append(np.array(self._words(head), np.int64), self.parts.gather(rest)[0])
+                 if self.sure[rest].all() and (head.split() == [head] or not head) else np.array(self._words(text), np.int64)
+                 for text, (head, rest) in zip(texts, cut)]
         self._learn()
         return [self.ids.gather(w)[0] for w in words]
 

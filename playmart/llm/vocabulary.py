@@ -16,8 +16,6 @@ import numpy as np
 
 # Words that a task remembers before it starts afresh; bounds the memory, never the result.
 REMEMBERED_WORDS = 600_000
-# Marks a text's first word, which has no white space before it. No other key holds two line feeds.
-FIRST = "\n\n"
 
 
 def read_file(path: str) -> bytes:
@@ -44,25 +42,22 @@ class WordIndex(dict):
         return number
 
 
-def text_keys(text: str) -> list[str]:
-    """Cut a text in front of every space and line feed, into keys for ``WordIndex``."""
-    keys = text.replace("\n", " \n").split(" ")
-    keys[0] = FIRST + keys[0]
-    return keys
+def cut_text(text: str) -> list[str]:
+    """Cut a text in front of every space and line feed; the spaces themselves are left out."""
+    return text.replace("\n", " \n").split(" ")
 
 
-def spelling(key: str) -> str | None:
-    """The piece of text that a key stands for; None if the cut before or after it may be wrong.
+def spellings(pieces: list[str]) -> tuple[list[str], np.ndarray]:
+    """Pieces after a text's first as they stand there, and which of them are sure to be cut rightly.
 
-    The cut is right in front of a single space or line feed between visible characters.
+    That is so in front of a single space or line feed between visible characters.
     """
-    if key.startswith(FIRST):
-        piece = key[2:]
-        return piece if piece.split() == [piece] or not piece else None
-    body = key[1:] if key[:1] == "\n" else key
-    if body.split() != [body]:
-        return None
-    return key if key[0] == "\n" else " " + key
+    bodies = [p.removeprefix("\n") for p in pieces]
+    if " ".join(bodies).split() == bodies:
+        sure = np.ones(len(pieces), bool)
+    else:
+        sure = np.array([b.split() == [b] for b in bodies], bool)
+    return [p if p[:1] == "\n" else " " + p for p in pieces], sure
 
 
 class Ragged:
@@ -114,55 +109,43 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.index, self.ids, self.plain = WordIndex(), Ragged(), np.zeros(0, bool)
+        self.index, self.ids, self.sure = WordIndex(), Ragged(), np.zeros(0, bool)
+        self.heads: dict[str, np.ndarray] = {}
 
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self) -> None:
-        keys, self.index.fresh = self.index.fresh, []
-        pieces = list(map(spelling, keys))
-        self.plain = np.append(self.plain, np.array([p is not None for p in pieces], bool))
-        first = np.array([key.startswith(FIRST) for key in keys], bool)
-        inner = [p for p, f in zip(pieces, first) if p and not f]
-        flat = np.concatenate([np.zeros(0, np.uint32),
-                               *self._whole(["".join(inner[i:i + 2000]) for i in range(0, len(inner), 2000)])])
-        begins = np.flatnonzero(self.opens_word[flat])
-        if len(begins) != len(inner):
+        fresh, self.index.fresh = self.index.fresh, []
+        pieces, sure = spellings(fresh)
+        known = pieces if sure.all() else [p for p, s in zip(pieces, sure) if s]
+        ids = np.concatenate([np.zeros(0, np.uint32), *self._whole(["".join(known[i:i + 2000]) for i in range(0, len(known), 2000)])])
+        begins = np.flatnonzero(self.opens_word[ids])
+        if len(begins) != len(known):
             raise ValueError("the tokenizer joins words across white space; it is not byte-level BPE")
-        lengths = iter(np.diff(np.append(begins, len(flat))).tolist())
-        # A text's first word has no white space that would mark it, so it is encoded by itself.
-        alone = self._whole([p or "" for p, f in zip(pieces, first) if f])
-        others = iter(alone)
-        sizes = np.array([len(next(others)) if f else next(lengths) if p else 0 for p, f in zip(pieces, first)], np.int64)
-        values = np.empty(int(sizes.sum()), np.uint32)
-        of_first = np.repeat(first, sizes)
-        values[~of_first] = flat
-        values[of_first] = np.concatenate([np.zeros(0, np.uint32), *alone])
-        self.ids.append(values, sizes)
+        lengths = np.zeros(len(fresh), np.int64)
+        lengths[sure] = np.diff(np.append(begins, len(ids)))
+        self.ids.append(ids, lengths)
+        self.sure = np.append(self.sure, sure)
+
+    def _head(self, head: str) -> np.ndarray:
+        """Ids of a text's first piece, which no white space precedes."""
+        if head not in self.heads:
+            self.heads[head] = self._whole([head])[0]
+        return self.heads[head]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text; none for a NULL or an empty one."""
         if len(self.index) > REMEMBERED_WORDS:
             self._forget()
-        numbers = []
+        cut = []
         for text in texts:
-            if not text or any(s in text for s in self.special):
-                numbers.append(None)
-                continue
-            keys = text_keys(text)
-            numbers.append(np.fromiter(map(self.index.__getitem__, keys), np.int64, len(keys)))
-        if self.index.fresh:
-            self._learn()
-        out = []
-        for text, known in zip(texts, numbers):
-            if not text:
-                out.append(np.zeros(0, np.uint32))
-            elif known is None or not self.plain[known].all():
-                out.append(self._whole([text])[0])
-            else:
-                out.append(self.ids.gather(known)[0])
-        return out
+            head, *rest = cut_text(text or "")
+            whole = head.split() != [head] and head != "" or any(s in text for s in self.special if text)
+            cut.append((None if whole else head, np.fromiter(map(self.index.__getitem__, rest), np.int64, len(rest))))
+        self._learn()
+        return [self._whole([text])[0] if head is None or not self.sure[rest].all() else
+                np.append(self._head(head), self.ids.gather(rest)[0]) for text, (head, rest) in zip(texts, cut)]
 
 
 def text_slices(values: list, most_bytes: int = 4_000_000):
