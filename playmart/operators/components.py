@@ -37,9 +37,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         return kept, tuple(state)
 
     ends = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
-    nodes_alone = ends.where("a = b").select(F.col("a").alias("node")).distinct()
-    links, state = stored(ends.where("a != b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct(), "links")
-    before, turn = None, 0
+    given, state = stored(ends.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct(), "links")
+    links, before, turn = given.where("hi != lo"), None, 0
     while state != before:
         both = links.select(F.col("hi").alias("node"), F.col("lo").alias("near")).unionByName(
             links.select(F.col("lo").alias("node"), F.col("hi").alias("near")))
@@ -54,5 +53,5 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         links, state = stored(small, f"round_{turn}")
     found = links.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     return (found.unionByName(found.select(F.col("component").alias("node"), "component"))
-            .unionByName(nodes_alone.select("node", F.col("node").alias("component")))
+            .unionByName(given.where("hi = lo").select(F.col("hi").alias("node"), F.col("lo").alias("component")))
             .groupBy("node").agg(F.min("component").alias("component")))
