@@ -18,6 +18,7 @@ from its own input.
 
 from __future__ import annotations
 
+import uuid
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.vocabulary import TextEncoder, text_slices
+from playmart.llm.vocabulary import TextEncoder, shared_by_tasks, text_slices
 
 TIERS = (1024, 512, 256, 128)
 STEP_TOKENS = 32 * 1024
@@ -115,13 +116,15 @@ def pack_documents(docs: DataFrame, tokenizer: bytes, end_id: int, id_col: str =
     unsigned 32-bit integers. Ids may be NULL or repeat: each row is packed as a document of
     its own. Other columns aren't read, and an empty table gives no rows.
     """
+    job = uuid.uuid4().hex
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         encoder, packer = None, Packer(tiers, step_tokens, TaskContext.get().partitionId() << 32)
         tail = np.array([end_id], np.uint32)
         for batch in batches:
-            encoder = encoder or TextEncoder(tokenizer)
+            encoder = encoder or shared_by_tasks(job, lambda: TextEncoder(tokenizer))
             ids, at = batch["doc_id"].to_pylist(), 0
             for texts in text_slices(batch["text"].to_pylist()):
                 for tokens in encoder.encode(texts):

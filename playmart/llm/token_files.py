@@ -22,6 +22,7 @@ last id, and how many tokens come before it.
 from __future__ import annotations
 
 import struct
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.shared_files import new_file, open_file
-from playmart.llm.vocabulary import TextEncoder, text_slices
+from playmart.llm.vocabulary import TextEncoder, shared_by_tasks, text_slices
 
 SKIPPABLE, SEEK_MAGIC = 0x184D2A5E, 0x8F92EAB1
 CHECKSUMS = 0x80
@@ -126,6 +127,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: bytes, end_id: in
     share of the rows under one id still spreads over several files. An empty table gives
     no files. Other columns of ``docs`` aren't read. Returns the table ``files``.
     """
+    job = uuid.uuid4().hex
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
@@ -136,7 +139,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: bytes, end_id: in
         for batch in batches:
             ids = batch["doc_id"].to_pylist()
             if ids and writer is None:
-                encoder = TextEncoder(tokenizer)
+                encoder = shared_by_tasks(job, lambda: TextEncoder(tokenizer))
                 path, stream = new_file(folder, ".tokens.zst")
                 writer = FrameWriter(stream)
             at = 0

@@ -11,11 +11,16 @@ from __future__ import annotations
 
 import json
 import os
+import sys
+from collections.abc import Callable
+from types import ModuleType
 
 import numpy as np
 
 # Words that a task remembers before it starts afresh; bounds the memory, never the result.
 REMEMBERED_WORDS = 600_000
+# The same for encoders that the tasks of a job share; about 250 bytes a word.
+SHARED_WORDS = 1_200_000
 
 
 def read_file(path: str) -> bytes:
@@ -29,6 +34,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def shared_by_tasks(job: str, make: Callable[[], object]) -> object:
+    """What ``make`` returns, made once in each Python worker for all tasks of one job.
+
+    A worker runs many tasks after each other, but functions shipped by value get new
+    globals every time. So the object is kept in a module of the process, until a task of
+    another job takes its place.
+    """
+    kept = sys.modules.setdefault("playmart_shared_by_tasks", ModuleType("playmart_shared_by_tasks"))
+    if getattr(kept, "job", None) != job:
+        kept.made = None
+        kept.made, kept.job = make(), job
+    return kept.made
+
+
 class WordIndex(dict):
     """Numbers words in order of appearance; ``fresh`` lists those seen since it was last emptied."""
 
@@ -136,7 +155,7 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text; none for a NULL or an empty one."""
-        if len(self.index) > REMEMBERED_WORDS:
+        if len(self.index) > SHARED_WORDS:
             self._forget()
         cut = []
         for text in texts:
