@@ -202,7 +202,7 @@ def encode_and_decode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", tex
         for batch in batches:
             pairs = pairs or BytePairs(ranks)
             at = 0
-            for texts in text_slices(batch["text"].to_pylist()):
+            for texts in text_slices(batch["text"]):
                 ids = pairs.encode(texts)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(at, len(texts)), pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary()),

@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from playmart.llm.byte_pairs import SPLIT_PATTERN, read_ranks
 from playmart.llm.vocabulary import REMEMBERED_WORDS, Ragged, WordIndex, text_slices
@@ -33,6 +33,7 @@ from playmart.session import work_dir
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 SPREAD = 6.0
+MOST_BROADCAST_BANDS = 10_000
 # Measures with the least margin of their bands, and whether a high value counts against a text.
 MEASURES = {"piece_chars": (0.4, True), "pair_chars": (0.4, True), "fallback": (0.05, True), "entropy": (0.1, False)}
 
@@ -90,7 +91,7 @@ class Fertility:
 
     def measure(self, texts: list[bytes | None]) -> list[tuple]:
         """One row of ``COUNTED`` per text."""
-        if len(self.index) > REMEMBERED_WORDS:
+        if len(self.index) > REMEMBERED_WORDS // 2:
             self._forget()
         # On bytes, split() cuts at exactly the six ASCII characters of white space.
         split = [(text or b"").split() for text in texts]
@@ -113,15 +114,19 @@ class Fertility:
         return *counts, chars / n, chars / max(1, int(self.costs[numbers].sum())), float(self.is_byte[ids].sum() / n), entropy
 
 
-def _measured(given: DataFrame, piece_model: bytes, ranks: bytes) -> DataFrame:
-    """The columns ``row`` and ``band`` of ``given`` with the measures of its column ``text``."""
+def _measured(given: DataFrame, piece_model: bytes, ranks: bytes, text_col: str | None) -> DataFrame:
+    """The columns ``row`` and ``band`` of ``given`` with measures of the text.
+
+    It is the column ``text``, or the field ``text_col`` of ``row``, so that it travels once.
+    """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fertility = None
         kinds = [pa.int64()] * 5 + [pa.float64()] * 4
         names = [c.split()[0] for c in COUNTED.split(", ")]
         for batch in batches:
             fertility = fertility or Fertility(piece_model, ranks)
-            rows = [r for texts in text_slices(batch["text"].to_pylist()) for r in fertility.measure(texts)]
+            text = batch["text"] if text_col is None else batch["row"].field(text_col).cast(pa.binary())
+            rows = [r for texts in text_slices(text) for r in fertility.measure(texts)]
             columns = list(zip(*rows)) or [()] * 9
             yield pa.RecordBatch.from_arrays([batch["row"], batch["band"], *[pa.array(c, k) for c, k in zip(columns, kinds)]],
                                              ["row", "band", *names])
@@ -146,17 +151,20 @@ def judge_documents(docs: DataFrame, piece_model: bytes, ranks: bytes, carry: li
     script = F.coalesce(*[F.when(text.rlike(rf"^\P{{L}}*{letter}"), F.lit(f"script:{name}"))
                           for name, letter in SCRIPTS.items()], F.lit("script:none"))
     group = F.coalesce(F.nullif(F.trim(F.col(lang_col).cast("string")), F.lit("")), script) if lang_col else script
+    carried = text_col in carry and docs.schema[text_col].dataType == StringType()
     given = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), group.alias("band"),
-                        text.cast("binary").alias("text"))
+                        *([] if carried else [text.cast("binary").alias("text")]))
     stored = work_dir(docs.sparkSession, "fertility")
-    _measured(given, piece_model, ranks).withColumn(
+    _measured(given, piece_model, ranks, text_col if carried else None).withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))).write.parquet(stored)
     measured = docs.sparkSession.read.parquet(stored)
 
     quartiles = measured.where(~F.col("base_failed")).groupBy("band").agg(
         *[F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_q") for m in MEASURES])
-    judged = measured.join(quartiles, "band", "left")
+    # Languages are few; a column of free text in their place makes the bands a table like any other.
+    few = measured.select("band").distinct().limit(MOST_BROADCAST_BANDS + 1).count() <= MOST_BROADCAST_BANDS
+    judged = measured.join(F.broadcast(quartiles) if few else quartiles, "band", "left")
     reasons = []
     for measure, (margin, both) in MEASURES.items():
         low, middle, high = (F.col(f"{measure}_q")[i] for i in range(3))

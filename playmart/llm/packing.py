@@ -126,7 +126,7 @@ def pack_documents(docs: DataFrame, tokenizer: bytes, end_id: int, id_col: str =
         for batch in batches:
             encoder = encoder or shared_by_tasks(job, lambda: TextEncoder(tokenizer))
             ids, at = batch["doc_id"].to_pylist(), 0
-            for texts in text_slices(batch["text"].to_pylist()):
+            for texts in text_slices(batch["text"]):
                 for tokens in encoder.encode(texts):
                     packer.add(ids[at], np.append(tokens, tail).astype("<u4"))
                     at += 1

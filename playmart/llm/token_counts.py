@@ -106,7 +106,7 @@ def count_tokens(docs: DataFrame, tokenizer: bytes, id_col: str = "doc_id", text
         counter = None
         for batch in batches:
             counter = counter or TokenCounter(tokenizer, single)
-            counts = [n for texts in text_slices(batch["text"].to_pylist()) for n in counter.count(texts)]
+            counts = [n for texts in text_slices(batch["text"]) for n in counter.count(texts)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_bytes"], pa.array(counts, pa.int64())],
                                              ["doc_id", "n_bytes", "n_tokens"])
 

@@ -143,7 +143,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: bytes, end_id: in
                 path, stream = new_file(folder, ".tokens.zst")
                 writer = FrameWriter(stream)
             at = 0
-            for texts in text_slices(batch["text"].to_pylist()):
+            for texts in text_slices(batch["text"]):
                 for tokens in encoder.encode(texts):
                     writer.add(ids[at], np.append(tokens, tail).astype("<u4").tobytes())
                     n_tokens += len(tokens) + 1

@@ -12,15 +12,17 @@ from __future__ import annotations
 import json
 import os
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from types import ModuleType
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Words that a task remembers before it starts afresh; bounds the memory, never the result.
 REMEMBERED_WORDS = 600_000
 # The same for encoders that the tasks of a job share; about 250 bytes a word.
-SHARED_WORDS = 1_200_000
+SHARED_WORDS = 900_000
 
 
 def read_file(path: str) -> bytes:
@@ -167,14 +169,12 @@ class TextEncoder:
                 np.append(self._head(head), self.ids.gather(rest)[0]) for text, (head, rest) in zip(texts, cut)]
 
 
-def text_slices(values: list, most_bytes: int = 4_000_000):
-    """Consecutive runs of texts of about ``most_bytes``, so that long texts don't pile up in memory."""
-    run, size = [], 0
-    for value in values:
-        run.append(value)
-        size += len(value or "")
-        if size >= most_bytes:
-            yield run
-            run, size = [], 0
-    if run:
-        yield run
+def text_slices(column: pa.Array, most_bytes: int = 2_000_000) -> Iterator[list]:
+    """A column's values in runs of about ``most_bytes``, so that few Python objects exist at a time."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < len(column):
+        reached = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, reached + most_bytes, "right")))
+        yield column.slice(first, last - first).to_pylist()
+        first = last
