@@ -129,11 +129,11 @@ def _subtrees(prints: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """First fingerprint and depth of each subtree; they cover all 64-bit numbers.
 
     Counts by leading byte, then by the next byte of crowded subtrees alone, until none is too
-    large. At most 64 subtrees of a level are crowded unless fingerprints number some hundred
-    millions, so the driver sees few counts.
+    large. About sixteen subtrees are enough for up to some fifty million fingerprints, so each
+    is sent to few tasks; beyond that, their number grows with the data and their size doesn't.
     """
     total = prints.count()
-    most = min(max(SUBTREE, total // 64), LARGEST_SUBTREE)
+    most = min(max(SUBTREE, total // 12), LARGEST_SUBTREE)
     done, crowded, depth = [], None, 0
     while crowded is None or crowded:
         depth += 8
@@ -248,4 +248,5 @@ class NearDuplicates:
 
     def one_of_each(self) -> DataFrame:
         """The carried columns of one document per group."""
-        return self.rows.join(self._chosen, "row_id", "left_semi").select("row.*")
+        # Row numbers are hashed in the tasks, so the documents needn't be sorted.
+        return self.rows.join(self._chosen.hint("shuffle_hash"), "row_id", "left_semi").select("row.*")
