@@ -133,8 +133,7 @@ def plays_by_weekday_flag_from_tables(spark: SparkSession, namespace: str) -> Da
 def create_warehouse(spark: SparkSession, namespace: str, location: str) -> DataFrame:
     """Create the namespace and the seven empty, typed tables at ``location``.
 
-    Existing tables are dropped from the catalog first; their files are left in
-    place (the tables are external). Returns each table's columns and types as
+    Existing tables are replaced and lose their rows. Returns each table's columns and types as
     the catalog reports them.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
@@ -143,6 +142,9 @@ def create_warehouse(spark: SparkSession, namespace: str, location: str) -> Data
         cols = ", ".join(f"`{c}` {t.simpleString()}" for c, t in spec.columns)
         spark.sql(f"CREATE TABLE `{namespace}`.`{spec.name}` ({cols}) USING parquet "
                   f"LOCATION '{location}/{spec.name}'")
+        # The tables are external, so dropping one leaves its files; an empty overwrite clears them.
+        table = f"`{namespace}`.`{spec.name}`"
+        spark.createDataFrame([], spark.table(table).schema).write.insertInto(table, overwrite=True)
     rows = [(spec.name, i + 1, c.name, c.dataType)
             for spec in ALL_TABLES
             for i, c in enumerate(spark.catalog.listColumns(spec.name, namespace))]

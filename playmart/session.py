@@ -82,9 +82,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run of one job."""
     return f"{checkpoint_root(spark)}/playmart/{purpose}/{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point RDD/Dataset checkpointing at the shared folder (idempotent)."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/playmart/rdd")

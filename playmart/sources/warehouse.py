@@ -9,6 +9,7 @@ no extra pass over the data.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +49,16 @@ def guarded(df: DataFrame, spec: TableSpec) -> DataFrame:
     return out
 
 
+def stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table stored at ``path``; None if there is none yet. Any other read error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def sorted_for_storage(df: DataFrame, keys: list[str] | tuple[str, ...],
                        spread: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Range-partition on the keys and sort each partition.
@@ -67,9 +78,13 @@ def write_table(df: DataFrame, spec: TableSpec, path: str, mode: str = "overwrit
     """Store a table at ``path``: conform, guard, optionally sort by the spec's key.
 
     ``mode="append"`` adds rows (a rerun appends again); ``mode="overwrite"``
-    replaces the stored contents with exactly these rows.
+    replaces the stored contents with exactly these rows. Overwriting deletes the
+    old files before the first new row is checked, so where a table exists the
+    rules run over all rows beforehand; a refused load leaves it untouched.
     """
     out = guarded(df, spec)
+    if mode == "overwrite" and (spec.not_null or spec.widths) and stored_rows(df.sparkSession, path) is not None:
+        out.write.format("noop").mode("overwrite").save()
     if sort and spec.sort_key:
         out = sorted_for_storage(out, spec.sort_key)
     out.write.mode(mode).parquet(path)
