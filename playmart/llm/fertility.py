@@ -157,7 +157,7 @@ def judge_documents(docs: DataFrame, piece_model: bytes, ranks: bytes, carry: li
     stored = work_dir(docs.sparkSession, "fertility")
     _measured(given, piece_model, ranks, text_col if carried else None).withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS)
-        | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))).write.parquet(stored)
+        | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))).write.option("compression", "zstd").parquet(stored)
     measured = docs.sparkSession.read.parquet(stored)
 
     quartiles = measured.where(~F.col("base_failed")).groupBy("band").agg(

@@ -16,7 +16,7 @@ def numbered(docs: DataFrame, carry: list[str], purpose: str, **extra) -> DataFr
     """
     path = work_dir(docs.sparkSession, purpose)
     docs.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), *[v.alias(k) for k, v in extra.items()],
-                F.monotonically_increasing_id().alias("row_id")).write.parquet(path)
+                F.monotonically_increasing_id().alias("row_id")).write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 

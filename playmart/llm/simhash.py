@@ -230,7 +230,7 @@ class NearDuplicates:
                             F.col(text_col).cast("string").cast("binary").alias("text"))
         schema = StructType([given.schema["row"], given.schema["doc_id"]]).add("print", "long")
         path = work_dir(spark, "simhash")
-        given.mapInArrow(hashed, schema).withColumn("row_id", F.monotonically_increasing_id()).write.parquet(f"{path}/rows")
+        given.mapInArrow(hashed, schema).withColumn("row_id", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(f"{path}/rows")
         self.rows = spark.read.parquet(f"{path}/rows")
 
         place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_id")
