@@ -2,7 +2,8 @@
 
 Each job is a function ``(spark, data_dir) -> DataFrame`` that reads the raw
 tables of ``data_dir`` (``listen_events``, ``song_catalog``, ``log_lines``,
-``bucket_objects``, each as ``<name>.parquet``).
+``bucket_objects``, each as ``<name>.parquet``). ``load_raw_warehouse`` takes the
+folder of the raw JSON files instead.
 """
 
 from __future__ import annotations
@@ -20,7 +21,10 @@ from playmart.plans import (
     quality,
     reports,
     star,
+    star_reports,
     storage,
+    suggestions,
+    user_history,
 )
 from playmart.sources import inventory, log_lines, staging
 
@@ -97,6 +101,12 @@ JOBS: dict[str, Job] = {
     "late_event_report": reports.late_event_report_job,
     "song_duration_by_year": reports.song_duration_by_year_job,
     "star_plays_by_weekday_flag": reports.star_plays_by_weekday_flag_job,
+    "dim_user_history": user_history.dim_user_history,
+    "star_weekly_artist_report": star_reports.star_weekly_artist_report,
+    "link_near_miss_plays": suggestions.link_near_miss_plays,
+    "songs_played_together": suggestions.songs_played_together,
+    # raw files under a folder of object keys
+    "load_raw_warehouse": pipeline.load_raw_warehouse,
     # estimates and models
     "approx_distinct_users_per_day": estimates.approx_distinct_users_per_day,
     "approx_play_length_quantiles": estimates.approx_play_length_quantiles,

@@ -34,7 +34,10 @@ def true_star(events: DataFrame, songs: DataFrame) -> dict[str, DataFrame]:
 def audit_table(stored: DataFrame, true: DataFrame, table: TableSpec) -> DataFrame:
     """One row: rows on both sides, missing and surplus copies, and repeated groups of the stored side."""
     copies = count_copies(conform(stored, table), conform(true, table), table.column_names, "s", "t")
-    total = lambda of: F.coalesce(F.sum(of), F.lit(0)).cast("bigint")
+
+    def total(of: F.Column) -> F.Column:
+        return F.coalesce(F.sum(of), F.lit(0)).cast("bigint")
+
     counts = copies.agg(total(F.col("s")).alias("stored_rows"), total(F.col("t")).alias("true_rows"),
                         total(F.greatest(F.col("t") - F.col("s"), F.lit(0))).alias("missing_rows"),
                         total(F.greatest(F.col("s") - F.col("t"), F.lit(0))).alias("surplus_rows"))

@@ -1,18 +1,15 @@
 """Which free listeners will switch to the paid level, from their early behaviour.
 
-A listener's early window is the first ``early_days`` after their first
-free-level event. Features count what they did in that window (plays, sessions,
-thumbs, playlist and friend adds, adverts seen, upgrade-page visits, ...).
-The label says whether they played or browsed at the paid level after the
-window. Listeners already paid inside their window are left out, since their
-switch is not a prediction.
-
-Features and labels come from one grouped pass over the events joined with each
-listener's window start, so a listener with a tenth of all events still costs
-only partial aggregates per partition. A logistic regression (Spark MLlib) is
-fitted on listeners whose outcome is observable in the data, meaning their
-window ended at least ``horizon_days`` before the last event. It then scores
-every early-free listener.
+A listener's early days are the first ``EARLY_DAYS`` after sign-up. Who is paid by then is
+left out, since their switch is no prediction. The outcome is whether they are seen at the
+paid level between the end of the early days and ``HORIZON_DAYS`` after sign-up, so that
+everyone has the same time to switch however long the log runs.
+
+A logistic regression learns from the listeners who signed up before a given time and gives
+the others a probability. Features are the logarithms of how often a listener saw each page,
+and of their sessions and active days. Classes aren't reweighted: the mean of the
+probabilities follows the true share of switches. Features are stored once, for the fit
+reads them many times.
 """
 
 from __future__ import annotations
@@ -24,103 +21,66 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions import floor_div
-from playmart.plans.reports import month_events
-from playmart.sources import tables
+from playmart.session import work_dir
+from playmart.sources.tables import read_table
 
-_DAY_MS = 86_400_000
+DAY_MS = 86_400_000
+EARLY_DAYS, HORIZON_DAYS = 7, 30
+LEARN_BEFORE = "2018-08-01"
 
 # Pages counted as early-behaviour features, with the feature name of each.
 FEATURE_PAGES = {
     "NextSong": "plays", "Thumbs Up": "thumbs_up", "Thumbs Down": "thumbs_down",
     "Add to Playlist": "playlist_adds", "Add Friend": "friend_adds", "Roll Advert": "adverts",
-    "Upgrade": "upgrade_visits", "Help": "help_visits", "Error": "errors", "Settings": "settings_visits",
+    "Upgrade": "upgrade_visits", "Help": "help_visits", "Settings": "settings_visits",
 }
-OTHER_FEATURES = ["events", "sessions", "artists", "seconds", "active_days"]
-FEATURES = list(FEATURE_PAGES.values()) + OTHER_FEATURES
-
-
-def early_features(events: DataFrame, early_days: int = 7) -> DataFrame:
-    """Per early-free listener: window start and end, features, and whether they switched later."""
-    ev = month_events(events).where(F.col("userId") != "")
-    starts = (ev.where(F.col("level") == "free").groupBy("userId")
-              .agg(F.min("ts").alias("window_start")))
-    joined = ev.join(starts, "userId")
-    end = F.col("window_start") + F.lit(early_days * _DAY_MS)
-    early = F.col("ts") < end
+FEATURES = [*FEATURE_PAGES.values(), "sessions", "active_days"]
+
+
+def early_features(events: DataFrame) -> DataFrame:
+    """Per listener with early events, none of them paid: sign-up, features and outcome."""
+    signed_up = events.groupBy("userId").agg(F.min("registration").alias("signed_up"))
+    ev = events.join(signed_up, "userId").withColumn("age", F.col("ts") - F.col("signed_up"))
+    early = (F.col("age") >= 0) & (F.col("age") < EARLY_DAYS * DAY_MS)
+    later = (F.col("age") >= EARLY_DAYS * DAY_MS) & (F.col("age") < HORIZON_DAYS * DAY_MS)
     paid = F.col("level") == "paid"
-    aggs = [F.count_if(early & (F.col("page") == page)).cast("double").alias(name)
-            for page, name in FEATURE_PAGES.items()]
-    aggs += [
-        F.count_if(early).cast("double").alias("events"),
-        F.count_distinct(F.when(early, F.col("sessionId"))).cast("double").alias("sessions"),
-        F.count_distinct(F.when(early, F.col("artist"))).cast("double").alias("artists"),
-        F.coalesce(F.sum(F.when(early & (F.col("page") == "NextSong"), F.col("length"))), F.lit(0.0))
-        .alias("seconds"),
-        F.count_distinct(F.when(early, floor_div("ts", _DAY_MS))).cast("double").alias("active_days"),
-        F.count_if(early & paid).alias("early_paid"),
-        F.max(F.when(~early & paid, F.lit(True)).otherwise(F.lit(False))).alias("converted"),
-        F.max("ts").alias("last_ts"),
-    ]
-    per_user = joined.groupBy("userId", "window_start").agg(*aggs)
-    return (per_user.where(F.col("early_paid") == 0)
-            .withColumn("window_end", end)
-            .drop("early_paid", "last_ts"))
-
-
-def _pipeline() -> Pipeline:
-    return Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
-        StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                           maxIter=100, regParam=0.01),
-    ])
-
-
-def fit_conversion_model(train: DataFrame) -> PipelineModel:
-    """Fit on labelled listeners, weighting the classes equally."""
-    labelled = train.withColumn("label", F.col("converted").cast("double"))
-    counts = labelled.agg(F.sum("label").alias("pos"), F.count(F.lit(1)).alias("n")).first()
-    pos, n = float(counts["pos"] or 0.0), float(counts["n"] or 0.0)
-    if pos == 0 or pos == n:
-        raise ValueError("both switching and staying listeners are needed to fit the model")
-    weighted = labelled.withColumn(
-        "weight", F.when(F.col("label") == 1.0, F.lit(n / (2 * pos))).otherwise(F.lit(n / (2 * (n - pos)))))
-    return _pipeline().fit(weighted)
-
-
-def score(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Switch probability and prediction (probability at least 0.5) per listener."""
-    scored = model.transform(features.withColumn("label", F.col("converted").cast("double"))
-                             .withColumn("weight", F.lit(1.0)))
-    prob = vector_to_array("probability")[1]
-    return scored.select(F.col("userId").alias("user_id"), *FEATURES, "converted",
-                         prob.alias("conversion_probability"), (prob >= 0.5).alias("predicted"))
-
-
-def observable(features: DataFrame, last_ts: int, horizon_days: int = 7) -> DataFrame:
-    """Listeners whose window ended at least ``horizon_days`` before ``last_ts``."""
-    return features.where(F.col("window_end") + F.lit(horizon_days * _DAY_MS) <= F.lit(last_ts))
-
-
-def score_constant(features: DataFrame, rate: float) -> DataFrame:
-    """Every listener scored with the observed switch rate (the best model without both classes)."""
-    return features.select(F.col("userId").alias("user_id"), *FEATURES, "converted",
-                           F.lit(rate).alias("conversion_probability"), F.lit(rate >= 0.5).alias("predicted"))
-
-
-def predict_paid_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every early-free listener of the month with a model fitted on observable ones.
-
-    When the observable listeners hold only one class (all stayed, or all
-    switched), every listener gets the observed rate instead.
+    counts = {name: F.count_if(early & (F.col("page") == page)) for page, name in FEATURE_PAGES.items()}
+    counts["sessions"] = F.count_distinct(F.when(early, F.col("sessionId")))
+    counts["active_days"] = F.count_distinct(F.when(early, F.floor(F.col("age") / DAY_MS)))
+    return (ev.groupBy("userId", "signed_up")
+            .agg(*[F.log1p(n.cast("double")).alias(name) for name, n in counts.items()],
+                 F.count_if(early).alias("early_events"), F.count_if(early & paid).alias("early_paid"),
+                 (F.count_if(later & paid) > 0).alias("converted"))
+            .where("early_events > 0 AND early_paid = 0").drop("early_events", "early_paid"))
+
+
+def fit_conversion_model(known: DataFrame) -> PipelineModel:
+    """Fit on listeners with a known outcome, of whom some switched and some didn't."""
+    steps = [VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
+             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
+             LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)]
+    return Pipeline(stages=steps).fit(known.withColumn("label", F.col("converted").cast("double")))
+
+
+def score(known: DataFrame, others: DataFrame) -> DataFrame:
+    """``user_id, converted, conversion_probability`` of the others, learnt from the known.
+
+    Where all known listeners did the same, or there are none, everyone gets the known share of
+    switches, or 0.
     """
-    events = tables.listen_events(spark, data_dir)
-    feats = early_features(events)
-    last_ts = month_events(events).agg(F.max("ts")).first()[0]
-    labelled = observable(feats, last_ts) if last_ts is not None else feats.limit(0)
-    counts = labelled.agg(F.count_if("converted").alias("pos"), F.count(F.lit(1)).alias("n")).first()
-    pos, n = counts["pos"] or 0, counts["n"] or 0
-    if pos == 0 or pos == n:
-        return score_constant(feats, float(pos) / n if n else 0.0)
-    return score(fit_conversion_model(labelled), feats)
+    counts = known.agg(F.count_if("converted").alias("switched"), F.count("*").alias("all")).first()
+    if counts["switched"] in (0, counts["all"]):
+        probability = F.lit(counts["switched"] / max(counts["all"], 1))
+    else:
+        others = fit_conversion_model(known).transform(others)
+        probability = vector_to_array("probability")[1]
+    return others.select(F.col("userId").alias("user_id"), "converted", probability.alias("conversion_probability"))
+
+
+def predict_paid_conversion(spark: SparkSession, data_dir: str, learn_before: str = LEARN_BEFORE) -> DataFrame:
+    """Score the new listeners who signed up from ``learn_before`` (UTC) on, learning from the earlier ones."""
+    path = f"{work_dir(spark, 'conversion')}/features"
+    early_features(read_table(spark, data_dir, "new_listener_events")).write.parquet(path)
+    features = spark.read.parquet(path)
+    split = F.unix_millis(F.lit(f"{learn_before} 00:00:00+00:00").cast("timestamp"))
+    return score(features.where(F.col("signed_up") < split), features.where(F.col("signed_up") >= split))

@@ -3,7 +3,7 @@
 Lines are parsed once and stored by status. Lines that are not one JSON object
 are quarantined, plays breaking a typing rule are quarantined with the rules they
 break, and the remaining plays are paired with the catalog exactly as the
-song-play fact defines and appended to the fact table.
+song-play fact defines and stored in the fact table.
 """
 
 from __future__ import annotations
@@ -15,24 +15,29 @@ from playmart.plans import star
 from playmart.schemas import FACT_SONGPLAY
 from playmart.session import work_dir
 from playmart.sources import log_lines, staging, tables
-from playmart.sources.warehouse import insert_append
+from playmart.sources.warehouse import write_table
 
 
-def load_incoming_lines(spark: SparkSession, lines: DataFrame, songs_stage: DataFrame, root: str) -> DataFrame:
-    """Parse, quarantine and append fact rows below ``root``; returns the stored fact."""
-    stored = log_lines.store_parsed(spark, lines, f"{root}/lines")
+def load_incoming_lines(spark: SparkSession, lines: DataFrame, songs_stage: DataFrame, root: str,
+                        load: str = "first") -> DataFrame:
+    """Parse, quarantine and store fact rows below ``root``; returns the fact rows of all loads.
+
+    Each load has folders of its own in every table, named by ``load``. Running one again
+    replaces its rows and leaves those of the others, quarantined ones included.
+    """
+    stored = log_lines.store_parsed(spark, lines, f"{root}/lines/load={load}")
     rows = log_lines.good_rows(stored.where(F.col("line_status") == "good"))
-    log_lines.failed_rules(rows).write.mode("append").parquet(f"{root}/quarantined_plays")
+    log_lines.failed_rules(rows).write.mode("overwrite").parquet(f"{root}/quarantined_plays/load={load}")
     fact = star.fact_songplay(log_lines.passing_plays(rows), songs_stage)
-    insert_append(fact, FACT_SONGPLAY, f"{root}/fact_songplay")
-    return spark.read.parquet(f"{root}/fact_songplay")
+    write_table(fact, FACT_SONGPLAY, f"{root}/fact_songplay/load={load}", sort=False)
+    return spark.read.parquet(f"{root}/fact_songplay").select(*FACT_SONGPLAY.column_names)
 
 
-def load_incoming_week_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the incoming week's lines end to end and return the appended fact rows."""
-    return load_incoming_lines(spark, tables.log_lines(spark, data_dir),
-                               staging.stage_song_catalog(spark, data_dir),
-                               work_dir(spark, "incoming_week"))
+def load_incoming_week_fact(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                            load: str = "first") -> DataFrame:
+    """Load the incoming week's lines end to end; ``warehouse`` names a lasting target."""
+    return load_incoming_lines(spark, tables.log_lines(spark, data_dir), staging.stage_song_catalog(spark, data_dir),
+                               warehouse or work_dir(spark, "incoming_week"), load)
 
 
 # Reference SQL (DuckDB): lines that are one JSON object, their fields as text.

@@ -75,6 +75,12 @@ def run_pipeline_from_files(spark: SparkSession, event_prefix: str, song_path: s
     return run_pipeline(spark, events, songs, warehouse)
 
 
+def load_raw_warehouse(spark: SparkSession, files: str, warehouse: str,
+                       prefix: str = "log_data/", songs: str = "song_data") -> DataFrame:
+    """Load the raw JSON files below ``files`` into the tables below ``warehouse``, replacing their rows."""
+    return run_pipeline_from_files(spark, f"{files}/{prefix}", f"{files}/{songs}", warehouse)
+
+
 def run_star_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole load over the raw tables into a fresh warehouse folder."""
     return run_pipeline(spark, staging.stage_events(tables.listen_events(spark, data_dir)),

@@ -1,77 +1,47 @@
-"""The conversion model: structure on the real tables, held-out ranking on planted signal."""
+"""The conversion model: features by brute force, and ranking and calibration on unseen listeners."""
 
-import random
-
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from playmart.plans import conversion
-from playmart.schemas import LISTEN_EVENTS_SCHEMA
-from playmart.sources import tables
+from playmart.sources.tables import read_table
 from tests.helpers import data_dir
 
-DAY = 86_400_000
-START = 1541030400000  # 2018-11-01 00:00 UTC
-
-
-def _planted_events(spark, users=400, seed=7):
-    """Made-up event rows: listeners who later switch visit the upgrade page early and see more adverts."""
-    rng = random.Random(seed)
-    cols = [f.name for f in LISTEN_EVENTS_SCHEMA.fields]
-    rows = []
-
-    def row(uid, ts, page, level):
-        r = dict.fromkeys(cols)
-        r.update(userId=str(uid), ts=ts, page=page, level=level, auth="Logged In", method="GET", status=200,
-                 sessionId=uid * 10 + (ts - START) // DAY, itemInSession=0,
-                 source_file=f"log_data/2018/11/2018-11-{1 + (ts - START) // DAY:02d}-events-000.json")
-        if page == "NextSong":
-            r.update(artist=f"A{rng.randrange(20)}", song=f"S{rng.randrange(50)}", length=200.0)
-        return tuple(r[c] for c in cols)
+DAY = conversion.DAY_MS
 
-    for uid in range(1, users + 1):
-        switches = rng.random() < 0.3
-        first = START + rng.randrange(0, 5 * DAY)
-        for _ in range(rng.randrange(10, 30)):
-            rows.append(row(uid, first + rng.randrange(0, 7 * DAY), "NextSong", "free"))
-        for _ in range(rng.randrange(2, 6) if switches else rng.randrange(0, 2)):
-            rows.append(row(uid, first + rng.randrange(0, 7 * DAY), "Upgrade", "free"))
-        for _ in range(rng.randrange(4, 9) if switches else rng.randrange(0, 5)):
-            rows.append(row(uid, first + rng.randrange(0, 7 * DAY), "Roll Advert", "free"))
-        later_level = "paid" if switches else "free"
-        rows.append(row(uid, first + 8 * DAY + rng.randrange(0, 5 * DAY), "NextSong", later_level))
-    return spark.createDataFrame(rows, LISTEN_EVENTS_SCHEMA)
 
+def test_window_edges_decide_who_is_scored_and_who_converted(spark):
+    # Made-up listeners, each with events at the given ages.
+    ages = {"stays": [(0, "free"), (8 * DAY, "free")], "switches": [(1, "free"), (7 * DAY, "paid")],
+            "too_late": [(5, "free"), (30 * DAY, "paid")], "paid_early": [(0, "free"), (7 * DAY - 1, "paid")],
+            "no_early_events": [(7 * DAY, "free")]}
+    rows = [(user, 1000.0, 1, 1000 + age, "Thumbs Up", level) for user, seen in ages.items() for age, level in seen]
+    events = spark.createDataFrame(rows, "userId string, registration double, sessionId long, ts long, page string, level string")
+    got = {r.userId: r.converted for r in conversion.early_features(events).collect()}
+    assert got == {"stays": False, "switches": True, "too_late": False}
 
-def test_held_out_ranking_recovers_planted_signal(spark):
-    feats = conversion.early_features(_planted_events(spark)).cache()
-    train, test = feats.randomSplit([0.7, 0.3], seed=11)
-    model = conversion.fit_conversion_model(train)
-    scored = conversion.score(model, test).withColumn("label", F.col("converted").cast("double"))
-    auc = BinaryClassificationEvaluator(rawPredictionCol="conversion_probability",
-                                        labelCol="label").evaluate(scored)
-    accuracy = scored.where(F.col("predicted") == F.col("converted")).count() / scored.count()
-    feats.unpersist()
-    assert auc > 0.85 and accuracy > 0.75, (auc, accuracy)
 
-
-def test_features_cover_only_early_free_listeners(spark):
-    feats = conversion.early_features(tables.listen_events(spark, data_dir("sf0.01")))
-    assert feats.where(F.col("plays") > F.col("events")).count() == 0
-    assert feats.select("userId").distinct().count() == feats.count()
-
-
-def test_job_scores_every_early_free_listener(spark):
-    folder = data_dir("sf0.1")
-    out = conversion.predict_paid_conversion(spark, folder)
-    feats = conversion.early_features(tables.listen_events(spark, folder))
-    assert out.count() == feats.count()
-    assert out.where((F.col("conversion_probability") < 0) | (F.col("conversion_probability") > 1)).count() == 0
+def _ranking(rows, value):
+    """Share of pairs of a switching and a staying listener that the value orders rightly."""
+    yes, no = ([value(r) for r in rows if r.converted is c] for c in (True, False))
+    return sum((a > b) + (a == b) / 2 for a in yes for b in no) / (len(yes) * len(no))
 
 
-def test_job_scores_small_tables_without_both_classes(spark):
-    folder = data_dir("sf0.001")
+def test_unseen_listeners_are_ranked_and_calibrated(spark):
+    folder = data_dir("sf0.01")
     out = conversion.predict_paid_conversion(spark, folder)
-    feats = conversion.early_features(tables.listen_events(spark, folder))
-    assert out.count() == feats.count()
-    assert out.select("conversion_probability").distinct().count() >= 1
+    thumbs = conversion.early_features(read_table(spark, folder, "new_listener_events")).select(
+        F.col("userId").alias("user_id"), "thumbs_up")
+    rows = out.join(thumbs, "user_id").collect()
+    assert len(rows) == out.count() > 0
+    assert all(0 <= r.conversion_probability <= 1 for r in rows)
+    model, plain = _ranking(rows, lambda r: r.conversion_probability), _ranking(rows, lambda r: r.thumbs_up)
+    assert model > 0.7 and model > plain - 0.03, (model, plain)
+    mean = sum(r.conversion_probability for r in rows) / len(rows)
+    assert abs(mean - sum(r.converted for r in rows) / len(rows)) < 0.05
+
+
+def test_one_outcome_gives_its_share(spark):
+    features = spark.createDataFrame([("a", 1.0, *[0.0] * len(conversion.FEATURES), True)],
+                                     ["userId", "signed_up", *conversion.FEATURES, "converted"])
+    assert [r.conversion_probability for r in conversion.score(features, features).collect()] == [1.0]
+    assert [r.conversion_probability for r in conversion.score(features.limit(0), features).collect()] == [0.0]

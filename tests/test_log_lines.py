@@ -10,6 +10,7 @@ from playmart.functions.json_text import decode_object
 from playmart.plans import incoming
 from playmart.schemas import EVENT_STAGE_COLUMNS
 from playmart.sources import log_lines
+from playmart.session import work_dir
 from tests.helpers import assert_same_bag, data_dir, normalized
 
 
@@ -111,6 +112,13 @@ def test_incoming_week_fact_matches_sql(spark, sf):
     assert n > 0
 
 
+def test_incoming_loads_replace_themselves_and_keep_others(spark):
+    warehouse = work_dir(spark, "test")
+    counts = [incoming.load_incoming_week_fact(spark, data_dir("sf0.001"), warehouse, load).count()
+              for load in ("week_49", "week_49", "week_50")]
+    assert counts[0] == counts[1] > 0 and counts[2] == 2 * counts[0]
+
+
 def test_quarantine_job_reads_back(spark):
     folder = data_dir("odd")
     out = log_lines.quarantine_bad_plays(spark, folder)
