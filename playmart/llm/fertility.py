@@ -6,7 +6,8 @@ noise don't. Each text is measured with two public vocabularies:
 
 - characters per token, for each vocabulary;
 - the share of tokens that fall back to single bytes;
-- the entropy of its tokens, as a share of the most that so many tokens can have.
+- the entropy of its tokens in blocks of equal size, as a share of the most that a block can have.
+  The mean over all blocks doesn't depend on the length of the text.
 
 A document is rejected if a measure lies outside the band of its language, or of its
 script where no language is given. Bands come from all documents of the group: the
@@ -34,8 +35,10 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 SPREAD = 6.0
 MOST_BROADCAST_BANDS = 10_000
+BLOCK_TOKENS = 64
 # Measures with the least margin of their bands, and whether a high value counts against a text.
-MEASURES = {"piece_chars": (0.4, True), "pair_chars": (0.4, True), "fallback": (0.05, True), "entropy": (0.1, False)}
+# Entropy needs its margin for short texts, which have few blocks and so vary more than long ones.
+MEASURES = {"piece_chars": (0.4, True), "pair_chars": (0.4, True), "fallback": (0.05, True), "entropy": (0.06, False)}
 
 COUNTED = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
            "piece_chars double, pair_chars double, fallback double, entropy double")
@@ -65,6 +68,24 @@ def repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def block_entropy(ids: np.ndarray) -> float:
+    """The mean entropy of blocks of ``BLOCK_TOKENS``, from 0 to 1; the last one ends with the text.
+
+    A text of fewer tokens is one block.
+    """
+    size = min(len(ids), BLOCK_TOKENS)
+    if size < 2:
+        return 1.0
+    blocks = ids[:len(ids) // size * size].reshape(-1, size)
+    if len(ids) % size:
+        blocks = np.vstack([blocks, ids[-size:]])
+    blocks = np.sort(blocks, axis=1)
+    first = np.ones(blocks.shape, bool)
+    first[:, 1:] = blocks[:, 1:] != blocks[:, :-1]
+    uses = np.diff(np.append(np.flatnonzero(first), blocks.size))
+    return float(1 - (uses * np.log2(uses)).sum() / blocks.size / np.log2(size))
+
+
 class Fertility:
     """Measures texts with a piece vocabulary (with byte fallback) and a byte-level one."""
 
@@ -109,9 +130,8 @@ class Fertility:
             return *counts, None, None, None, None
         ids = self.ids.gather(numbers)[0]
         n = max(1, len(ids))
-        uses = np.unique(ids, return_counts=True)[1] / n
-        entropy = float(-(uses * np.log2(uses)).sum() / np.log2(n)) if n > 1 else 1.0
-        return *counts, chars / n, chars / max(1, int(self.costs[numbers].sum())), float(self.is_byte[ids].sum() / n), entropy
+        return (*counts, chars / n, chars / max(1, int(self.costs[numbers].sum())), float(self.is_byte[ids].sum() / n),
+                block_entropy(ids))
 
 
 def _measured(given: DataFrame, piece_model: bytes, ranks: bytes, text_col: str | None) -> DataFrame:

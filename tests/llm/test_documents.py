@@ -73,6 +73,14 @@ def test_unusual_tokens_are_rejected_and_prose_stays(spark):
     assert {r.doc_id for r in judged if not r.kept} == set(range(90, 98))
 
 
+def test_keyword_lists_are_rejected(spark):
+    # Made-up lists: a bar after every word.
+    texts = [prose(i, 60 + 20 * i) for i in range(90)] + [" | ".join(prose(i, 80).split()) for i in range(500, 506)]
+    docs = spark.createDataFrame([(i, t, "en", *[None] * 9) for i, t in enumerate(texts)], SCHEMA)
+    judged = judge_documents(docs, *vocabularies(), ["doc_id"]).select("row.doc_id", "kept").collect()
+    assert {r.doc_id for r in judged if not r.kept} == set(range(90, 96))
+
+
 def test_later_passages_go(spark):
     a, b, c = prose(1, 60).split("\n"), prose(2, 60).split("\n"), prose(3, 60).split("\n")
     notice = "All rights reserved."
