@@ -81,6 +81,14 @@ def test_keyword_lists_are_rejected(spark):
     assert {r.doc_id for r in judged if not r.kept} == set(range(90, 96))
 
 
+def test_length_does_not_count_against_a_text(spark):
+    long = prose(900, 500_000)
+    assert len(long) > 2_000_000
+    docs = spark.createDataFrame([(i, t, "en", *[None] * 9) for i, t in enumerate([prose(i, 150 + i) for i in range(90)] + [long])], SCHEMA)
+    judged = judge_documents(docs, *vocabularies(), ["doc_id"])
+    assert [r.reasons for r in judged.where("row.doc_id = 90").collect()] == [[]]
+
+
 def test_later_passages_go(spark):
     a, b, c = prose(1, 60).split("\n"), prose(2, 60).split("\n"), prose(3, 60).split("\n")
     notice = "All rights reserved."
