@@ -5,7 +5,7 @@ Each stage reads what the one before it stored in the shared folder:
 
 1. ``quality``: drops documents that fail the length and repetition rules or that public
    tokenizers find unlike their language;
-2. ``passages``: takes out passages of three lines or more that stood in an earlier document;
+2. ``passages``: takes out passages of three lines, or three sentences of a long line, that stood earlier;
 3. ``near_duplicates``: keeps one document of each group of near duplicates;
 4. ``packing``: encodes the documents and packs them into training sequences.
 """

@@ -1,13 +1,14 @@
 """Removes passages that occurred before, wherever they are in the corpus.
 
-Every three consecutive lines form a window; windows overlap, so a passage of any length
-from three lines is covered without knowing where it begins. Windows with the same lines
-are found across all documents. The first occurrence in order of document id keeps its
-lines. For each later one the positions it covers are merged and taken out of the text, so
-every line that goes still stands somewhere earlier.
-
-Single lines that many documents share, such as a licence notice between different
-neighbours, stay.
+Texts are cut into lines, and long lines also at the ends of sentences. Every three
+consecutive pieces form a window, and so do one or two that together are as long as a long
+line. Windows overlap, so a longer passage is covered without knowing where it begins.
+Windows with the same pieces are found across all documents. The first occurrence in order
+of document id keeps its pieces. For each later one the positions it covers are merged and
+taken out of the text, so every piece that goes still stands somewhere earlier.
+
+Single short lines that many documents share, such as a licence notice between different
+neighbours, stay, and so does a sentence of which only a part stood earlier.
 """
 
 from __future__ import annotations
@@ -17,38 +18,59 @@ from pyspark.sql import functions as F
 
 from playmart.llm.rows import numbered
 
-WINDOW_LINES = 3
+WINDOW_PIECES = 3
+# Characters, about 50 words.
+LONG_LINE = 250
+# Short sentences stay with the next one. Where a line is cut depends only on the characters
+# just before, so a passage is cut alike in every line that holds it.
+SENTENCE_END = r"(?<=[.!?…。！？])(?:(?=\s)(?<=[^.!?…]{40}[.!?…])|(?=.)(?<=[^。！？]{15}[。！？]))"
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``row`` (its other columns), the new ``text``, ``n_lines`` and ``removed``.
 
-    ``removed`` lists the positions of lines taken out, counted from 0 over all lines of the
-    text. Blank lines belong to no window and stay. Texts of fewer than three lines stay as
-    they are, NULL ones stay NULL, and a document that repeats earlier ones throughout ends up
-    with an empty text. Documents without an id come last, rows that share an id count in the
-    order in which they are stored.
+    ``removed`` lists the positions of lines taken out whole, counted from 0 over all lines of
+    the text; a long line can also lose some sentences and keep the others. Blank lines belong
+    to no window and stay. NULL texts stay NULL, and a document that repeats earlier ones
+    throughout ends up with an empty text. Documents without an id come last, rows that share
+    an id count in the order in which they are stored.
     """
-    text = F.col(text_col).cast("string")
-    rows = numbered(docs, [c for c in docs.columns if c != text_col], "passages", doc=F.col(id_col).cast("long"), lines=F.split(text, "\n"))
-
-    filled = F.expr("filter(sequence(0, size(lines) - 1), i -> lines[i] rlike '\\\\S')")
-    places = rows.select("row_id", "doc", "lines", filled.alias("at")).where(F.size("at") >= WINDOW_LINES)
-    # Two hashes of 64 bits: with one, a large corpus would meet windows that agree by chance.
-    lines = ", ".join(f"lines[at[k + {i}]]" for i in range(WINDOW_LINES))
-    window = (f"struct(xxhash64({lines}) AS h1, xxhash64('second', {lines}) AS h2, "
-              f"array({', '.join(f'at[k + {i}]' for i in range(WINDOW_LINES))}) AS covers)")
-    windows = places.select("row_id", "doc", F.explode(F.expr(
-        f"transform(sequence(0, size(at) - {WINDOW_LINES}), k -> {window})")).alias("w")).select(
-            "w.*", F.struct(F.col("doc").isNull().alias("last"), "doc", "row_id", F.col("w.covers")[0].alias("line")).alias("place"))
+    lines = F.split(F.col(text_col).cast("string"), "\n")
+    cut = F.transform(lines, lambda line: F.when(F.length(line) >= LONG_LINE, F.split(line, SENTENCE_END)).otherwise(F.array(line)))
+    rows = numbered(docs.withColumn("__cut", cut), [c for c in docs.columns if c != text_col], "passages", doc=F.col(id_col).cast("long"),
+                    pieces=F.flatten("__cut"), line_of=F.flatten(F.transform("__cut", lambda held, line: F.array_repeat(line, F.size(held)))))
+
+    filled = F.expr("filter(sequence(0, size(pieces) - 1), i -> pieces[i] rlike '\\\\S')")
+    # White space around a piece depends on where its line was cut.
+    places = rows.select("row_id", "doc", filled.alias("at"), F.transform("pieces", lambda piece: F.trim(piece)).alias("pieces"))
+    windows = []
+    for n in range(1, WINDOW_PIECES + 1):
+        held = [f"pieces[at[k + {i}]]" for i in range(n)]
+        starts = f"sequence(0, size(at) - {n})"
+        if n < WINDOW_PIECES:
+            starts = f"filter({starts}, k -> {' + '.join(f'length({piece})' for piece in held)} >= {LONG_LINE})"
+        # Two hashes of 64 bits: with one, a large corpus would meet windows that agree by chance.
+        window = (f"struct(xxhash64({', '.join(held)}) AS h1, xxhash64('second', {', '.join(held)}) AS h2, "
+                  f"at[k] AS start, at[k + {n - 1}] AS stop)")
+        windows.append(F.when(F.size("at") >= n, F.expr(f"transform({starts}, k -> {window})")))
+    windows = places.select("row_id", "doc", F.explode(F.flatten(F.array_compact(F.array(*windows)))).alias("w")).select(
+        "w.h1", "w.h2", "w.stop", F.struct(F.col("doc").isNull().alias("last"), "doc", "row_id", "w.start").alias("place"))
     first = (windows.groupBy("h1", "h2").agg(F.min("place").alias("first"), F.count("*").alias("found"))
              .where("found > 1").drop("found"))
     later = windows.join(first, ["h1", "h2"]).where("place != first")
-    removed = later.groupBy(F.col("place.row_id").alias("row_id")).agg(
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("covers")))).alias("removed"))
-
-    kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i])")
-    return (rows.join(removed, "row_id", "left")
-            .select("row", F.when(F.col("removed").isNull(), F.array_join("lines", "\n")).otherwise(F.array_join(kept, "\n")).alias("text"),
-                    F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).alias("n_lines"),
-                    F.coalesce("removed", F.array().cast("array<int>")).alias("removed")))
+    covered = later.groupBy(F.col("place.row_id").alias("row_id")).agg(
+        F.array_distinct(F.flatten(F.collect_list(F.sequence("place.start", "stop")))).alias("covered"))
+
+    # Blank pieces between the others of a window stay.
+    kept = F.expr("sort_array(array_union(array_except(sequence(0, size(pieces) - 1), covered), filter(covered, i -> NOT pieces[i] rlike '\\\\S')))")
+    judged = rows.join(covered, "row_id", "left").withColumn("kept", F.when(F.col("covered").isNull(), F.sequence(F.lit(0), F.size("pieces") - 1)).otherwise(kept)).withColumn(
+        "before", F.concat(F.array(F.lit(-1)), "kept"))
+    # Each piece that stays, with the one that stays before it. The last pair has no piece and adds nothing.
+    text = F.expr("""array_join(transform(arrays_zip(kept, before), p -> CASE
+        WHEN p.kept IS NULL THEN NULL
+        WHEN p.before >= 0 AND line_of[p.kept] = line_of[p.before] THEN pieces[p.kept]
+        ELSE concat(if(p.before < 0, '', '\n'), if(p.kept > 0 AND line_of[p.kept] = line_of[p.kept - 1], ltrim(pieces[p.kept]), pieces[p.kept])) END), '')""")
+    whole = F.sort_array(F.array_except(F.transform("covered", lambda i: F.col("line_of")[i]), F.transform("kept", lambda i: F.col("line_of")[i])))
+    return judged.select("row", F.when(F.col("pieces").isNotNull(), text).alias("text"),
+                         F.when(F.col("pieces").isNull(), 0).otherwise(F.element_at("line_of", -1) + 1).alias("n_lines"),
+                         F.coalesce(whole, F.array().cast("array<int>")).alias("removed"))

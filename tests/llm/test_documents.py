@@ -104,6 +104,18 @@ def test_later_passages_go(spark):
     assert {line for lines in rows.values() for line in lines} <= kept
 
 
+def test_passages_in_long_lines_go(spark):
+    sentences = lambda seed: prose(seed, 60, 15).split("\n")
+    a, b, c = sentences(11), sentences(12), sentences(13)
+    single = prose(14, 80, 80)
+    texts = [" ".join(a) + "\n" + single, "\n".join(["one", " ".join(a), "two"]), " ".join(b[:2] + a + b[2:]) + "\nend",
+             "\n".join(["three", single, "four"]), "\n".join(c), " ".join(b + c) + " More.\n\nfive"]
+    docs = spark.createDataFrame([(i, t, *[None] * 10) for i, t in enumerate(texts)], SCHEMA)
+    out = {r.row.doc_id: (r.text, r.n_lines, r.removed) for r in drop_repeated_passages(docs).collect()}
+    assert out == {0: (texts[0], 2, []), 1: ("one\ntwo", 3, [1]), 2: (" ".join(b) + "\nend", 2, []), 3: ("three\nfour", 3, [1]),
+                   4: (texts[4], 4, []), 5: (" ".join(b) + " More.\n\nfive", 3, [])}
+
+
 def test_passages_of_odd_rows(spark):
     docs = documents(spark)
     out = drop_repeated_passages(docs)
