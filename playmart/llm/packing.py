@@ -8,8 +8,10 @@ documents and packs them as they come:
 - each tier is packed from the longest piece down, and the gap that a piece leaves in its
   window is filled from the shorter tiers, the largest fitting piece first; where none
   fits, one is cut, so that the window closes exactly full;
-- full windows of one length form step groups that all hold the same number of tokens, so
-  every training step costs the same and has sequences of one length.
+- full windows of one length form step groups that hold the same number of tokens, so
+  training steps cost the same and have sequences of one length. Groups are formed within
+  a task: its last group of each length can hold fewer tokens, so few large partitions give
+  fewer short groups than many small ones.
 
 Only the last sequence of a task can stay partly empty. Pieces wait in a pool of bounded
 size, so memory doesn't grow with the data, nothing is shuffled, and a lost task is redone
