@@ -10,7 +10,7 @@ noise don't. Each text is measured with two public vocabularies:
   The mean over all blocks doesn't depend on the length of the text.
 
 A document is rejected if a measure lies outside the band of its language, or of its
-script where no language is given. Bands come from all documents of the group: the
+script where no language is given or the language has too few documents. Bands come from all documents of the group: the
 quartiles, widened on both sides by ``spread`` times the distance from the median to the
 farther quartile, or by a least margin where a group hardly varies. Plain rules about length and repetition
 come first; what fails them says nothing about its language and stays out of the bands.
@@ -36,6 +36,8 @@ MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 SPREAD = 6.0
 MOST_BROADCAST_BANDS = 10_000
 BLOCK_TOKENS = 64
+# Fewer documents have no stable quartiles.
+LEAST_BAND_DOCUMENTS = 30
 # Measures with the least margin of their bands, and whether a high value counts against a text.
 # Entropy needs its margin for short texts, which have few blocks and so vary more than long ones.
 MEASURES = {"piece_chars": (0.4, True), "pair_chars": (0.4, True), "fallback": (0.05, True), "entropy": (0.06, False)}
@@ -164,6 +166,8 @@ def judge_documents(docs: DataFrame, piece_model: bytes, ranks: bytes, carry: li
 
     A NULL or empty text has no words and fails the base rules. Documents without a language
     are grouped by the script of their first letter, those without letters form one group.
+    A group of fewer than ``LEAST_BAND_DOCUMENTS`` takes the bands of all documents in its script,
+    but never those of other scripts, which would reject every text of a rare one.
     Repeated rows are judged alike; an empty table gives no rows. Measures are stored once in
     the shared folder, since the bands need all of them before the first verdict.
     """
@@ -172,7 +176,7 @@ def judge_documents(docs: DataFrame, piece_model: bytes, ranks: bytes, carry: li
                           for name, letter in SCRIPTS.items()], F.lit("script:none"))
     group = F.coalesce(F.nullif(F.trim(F.col(lang_col).cast("string")), F.lit("")), script) if lang_col else script
     carried = text_col in carry and docs.schema[text_col].dataType == StringType()
-    given = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), group.alias("band"),
+    given = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), F.struct(group.alias("group"), script.alias("script")).alias("band"),
                         *([] if carried else [text.cast("binary").alias("text")]))
     stored = work_dir(docs.sparkSession, "fertility")
     _measured(given, piece_model, ranks, text_col if carried else None).withColumn(
@@ -180,14 +184,19 @@ def judge_documents(docs: DataFrame, piece_model: bytes, ranks: bytes, carry: li
         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))).write.option("compression", "zstd").parquet(stored)
     measured = docs.sparkSession.read.parquet(stored)
 
-    quartiles = measured.where(~F.col("base_failed")).groupBy("band").agg(
-        *[F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_q") for m in MEASURES])
+    def quartiles(level: str) -> DataFrame:
+        found = F.struct(*[F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in MEASURES])
+        return measured.where(~F.col("base_failed")).groupBy(F.col(f"band.{level}").alias(level)).agg(
+            found.alias(f"{level}_q"), F.count("*").alias(f"{level}_n"))
+
+    groups = quartiles("group").where(F.col("group_n") >= LEAST_BAND_DOCUMENTS)
     # Languages are few; a column of free text in their place makes the bands a table like any other.
-    few = measured.select("band").distinct().limit(MOST_BROADCAST_BANDS + 1).count() <= MOST_BROADCAST_BANDS
-    judged = measured.join(F.broadcast(quartiles) if few else quartiles, "band", "left")
+    few = measured.select("band.group").distinct().limit(MOST_BROADCAST_BANDS + 1).count() <= MOST_BROADCAST_BANDS
+    judged = (measured.select("*", "band.*").join(F.broadcast(groups) if few else groups, "group", "left")
+              .join(F.broadcast(quartiles("script")), "script", "left").withColumn("q", F.coalesce("group_q", "script_q")))
     reasons = []
     for measure, (margin, both) in MEASURES.items():
-        low, middle, high = (F.col(f"{measure}_q")[i] for i in range(3))
+        low, middle, high = (F.col(f"q.{measure}")[i] for i in range(3))
         width = F.greatest(spread * F.greatest(high - middle, middle - low), F.lit(margin))
         outside = F.col(measure) < low - width
         reasons.append(F.when(outside | (F.col(measure) > high + width) if both else outside, F.lit(measure)))

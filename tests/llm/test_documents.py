@@ -81,6 +81,15 @@ def test_keyword_lists_are_rejected(spark):
     assert {r.doc_id for r in judged if not r.kept} == set(range(90, 96))
 
 
+def test_rare_languages_take_the_bands_of_their_script(spark):
+    # The list is made up: a bar after every word.
+    rare = [("da", " | ".join(prose(500, 80).split())), ("sv", prose(501, 200)), ("sv", prose(502, 300)), ("ja", " ".join(chr(0x3042 + i * i % 80) * 2 + chr(0x3044 + i % 70) for i in range(90)))]
+    texts = [("en", prose(i, 60 + 20 * i)) for i in range(90)] + rare
+    docs = spark.createDataFrame([(i, t, lang, *[None] * 9) for i, (lang, t) in enumerate(texts)], SCHEMA)
+    judged = judge_documents(docs, *vocabularies(), ["doc_id"]).select("row.doc_id", "kept").collect()
+    assert {r.doc_id for r in judged if not r.kept} == {90}
+
+
 def test_length_does_not_count_against_a_text(spark):
     long = prose(900, 500_000)
     assert len(long) > 2_000_000
