@@ -14,6 +14,7 @@ from playmart.llm.byte_pairs import encode_and_decode
 from playmart.llm.fertility import judge_documents
 from playmart.llm.line_windows import drop_repeated_passages
 from playmart.llm.packing import pack_documents
+from playmart.llm.prefix_encoding import encode_words
 from playmart.llm.sharding import interleave
 from playmart.llm.simhash import NearDuplicates
 from playmart.llm.token_counts import count_tokens
@@ -88,6 +89,14 @@ def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_LIMIT)
 
 
+def round_trip_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every text's ids and of the text that they decode to."""
+    coded = encode_words(_documents(spark, folder), read_file(tokenizer_file("word_bpe_49k.json")))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors closest to every fiftieth one."""
     return top_k(spark.read.parquet(f"{folder}/embeddings.parquet"), "id % 50 = 0")

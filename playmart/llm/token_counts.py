@@ -39,7 +39,7 @@ def whole_words(definition: bytes) -> frozenset[str]:
     return frozenset(word for word in words if word and len(merge(word)) == 1)
 
 
-def _spaced_words(text: str) -> list[str]:
+def spaced_words(text: str) -> list[str]:
     """Words between white space, as tokenizers see it: Python alone counts four control characters."""
     if any(c in text for c in "\x1c\x1d\x1e\x1f"):
         return [w for w in re.split(r"[^\S\x1c-\x1f]+", text) if w]
@@ -86,7 +86,7 @@ class TokenCounter:
             if text and any(s in text for s in self.special):
                 numbers.append(len(self.tokenizer.encode(text, add_special_tokens=False).ids))
                 continue
-            words = _spaced_words(text or "")
+            words = spaced_words(text or "")
             numbers.append(np.fromiter(map(self.index.__getitem__, words), np.int64, len(words)))
         if self.index.fresh:
             self._learn()

@@ -62,6 +62,12 @@ class WordIndex(dict):
         self.fresh.append(word)
         return number
 
+    def keep(self, numbers: np.ndarray) -> None:
+        """Forget all words but those of ``numbers`` (ascending), which are numbered anew in this order."""
+        words = list(self)
+        self.clear()
+        self.update((words[n], i) for i, n in enumerate(numbers.tolist()))
+
 
 def cut_text(text: str) -> list[str]:
     """Cut a text in front of every space and line feed; the spaces themselves are left out."""
@@ -113,6 +119,20 @@ class Ragged:
         at = np.repeat(self.starts[numbers] - ends + lengths, lengths) + np.arange(total)
         return self.values[at], lengths
 
+    def keep(self, numbers: np.ndarray) -> None:
+        """Forget all arrays but those of ``numbers``, which are numbered anew in this order."""
+        kept = self.gather(numbers)
+        self.rows = self.used = 0
+        self.append(*kept)
+
+
+def most_used(uses: np.ndarray, most: int) -> np.ndarray:
+    """Numbers of the words worth keeping when memory is full: those met again, at most ``most`` of them."""
+    again = np.flatnonzero(uses > 1)
+    if len(again) > most:
+        again = np.sort(again[np.argpartition(-uses[again], most)[:most]])
+    return again
+
 
 class TextEncoder:
     """Ids of whole texts by a byte-level ``tokenizers`` file, without added special tokens."""

@@ -7,6 +7,7 @@ import pytest
 
 from playmart.llm.byte_pairs import SPLIT_PATTERN, encode_and_decode, read_ranks
 from playmart.llm.packing import TIERS, pack_documents
+from playmart.llm.prefix_encoding import WordTokenizer, encode_words
 from playmart.llm.token_counts import count_tokens
 from playmart.llm.token_files import read_token_files, token_files, write_token_files
 from playmart.llm.vocabulary import read_file, tokenizer_file
@@ -112,6 +113,34 @@ def test_token_counts_equal_the_library(spark):
     assert sorted(map(tuple, count_tokens(docs, definition).collect()), key=key) == sorted(expected, key=key)
 
 
+def test_last_tokens_of_prefixes_equal_the_library(spark):
+    from tokenizers import Tokenizer
+
+    definition = read_file(tokenizer_file("word_bpe_49k.json"))
+    library = Tokenizer.from_str(definition.decode())
+    docs = documents(spark)
+    expected = []
+    for r in docs.select("doc_id", "text").collect():
+        ids = library.encode(r.text or "", add_special_tokens=False).ids
+        expected.append((r.doc_id, ids, library.decode(ids, skip_special_tokens=False)))
+    assert sorted(map(tuple, encode_words(docs, definition).collect()), key=key) == sorted(expected, key=key)
+
+
+def test_every_vocabulary_entry_and_special_string_encodes_as_in_the_library(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr("playmart.llm.prefix_encoding.MOST_WORDS", 5_000)
+    definition = read_file(tokenizer_file("word_bpe_49k.json"))
+    library, words = Tokenizer.from_str(definition.decode()), WordTokenizer(definition)
+    texts = [t.replace("</w>", "") for t in library.get_vocab()]
+    # Made-up texts: pairs of entries without a space, runs of one letter, and special strings in odd places.
+    texts += [a + b for a, b in zip(texts, texts[7:])] + ["a" * n for n in range(90)]
+    texts += ["x<|endoftext|>y <|startoftext|>", "<|endoftext|><|endoftext|>", "<|endoftext"]
+    for first in range(0, len(texts), 4_000):
+        some = texts[first:first + 4_000]
+        assert [ids.tolist() for ids in words.encode(some)] == [e.ids for e in library.encode_batch(some, add_special_tokens=False)]
+
+
 def test_recursive_merges_equal_the_library(spark):
     import tiktoken
 
@@ -129,4 +158,5 @@ def test_empty_tables(spark, byte_bpe):
     assert read_token_files(write_token_files(none, work_dir(spark, "test_tokens"), byte_bpe, 2)).count() == 0
     assert pack_documents(none, byte_bpe, 0).count() == 0
     assert count_tokens(none, read_file(tokenizer_file("word_bpe_49k.json"))).count() == 0
+    assert encode_words(none, read_file(tokenizer_file("word_bpe_49k.json"))).count() == 0
     assert encode_and_decode(none, read_file(tokenizer_file("byte_bpe_multi_50k.tiktoken"))).count() == 0
