@@ -13,10 +13,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans import (
+    adverts,
     catalog,
     conversion,
     estimates,
     incoming,
+    listeners,
     pipeline,
     quality,
     reports,
@@ -105,6 +107,13 @@ JOBS: dict[str, Job] = {
     "star_weekly_artist_report": star_reports.star_weekly_artist_report,
     "link_near_miss_plays": suggestions.link_near_miss_plays,
     "songs_played_together": suggestions.songs_played_together,
+    "link_misspelled_plays": suggestions.link_misspelled_plays,
+    "last_advert_before_play": adverts.last_advert_before_play,
+    "advert_to_paid_funnel": adverts.advert_to_paid_funnel,
+    "rank_all_listeners": listeners.rank_all_listeners,
+    "rolling_active_listeners": listeners.rolling_active_listeners,
+    "overlapping_sessions": listeners.overlapping_sessions,
+    "weekly_listening_cube": listeners.weekly_listening_cube,
     # raw files under a folder of object keys
     "load_raw_warehouse": pipeline.load_raw_warehouse,
     # estimates and models

@@ -37,3 +37,20 @@ def numbered_within(rows: DataFrame, groups: list[str], order: list[str], folder
                       F.sum("n").over(whole).alias("in_group")))
     return (stored.join(shifts, F.struct(*groups, "part").eqNullSafe(F.col("key")))
             .select(*rows.columns, (F.col("place") + F.col("shift")).alias("number"), "in_group"))
+
+
+def running_totals(rows: DataFrame, order: str, sums: list[str], folder: str) -> DataFrame:
+    """``order`` and ``sums`` with, for each row, the totals up to it (``<sum>_so_far``) and of all rows (``<sum>_in_all``).
+
+    ``order`` is unique. Totals within a stored part are added to those of the parts before it.
+    """
+    stored = stored_in_order(rows.select(order, *sums), [order], folder)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per part; Spark warns that this small window has one partition.
+    parts = (stored.groupBy("part").agg(*[F.sum(c).alias(c) for c in sums])
+             .select("part", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in sums],
+                     *[F.sum(c).over(Window.partitionBy()).alias(f"{c}_in_all") for c in sums]))
+    within = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (stored.join(parts, "part")
+            .select(order, *sums, *[(F.sum(c).over(within) + F.col(f"{c}_before")).alias(f"{c}_so_far") for c in sums],
+                    *[f"{c}_in_all" for c in sums]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.near_text import join_near
 from playmart.plans.reports import month_plays
 from playmart.plans.star import PLAYS_SQL
 from playmart.schemas import SONG_ID_SENTINEL
@@ -18,16 +19,23 @@ def plain_text(column: str) -> F.Column:
     return F.regexp_replace(F.lower(spaced), "^the ", "")
 
 
-def near_misses(plays: DataFrame, songs: DataFrame) -> DataFrame:
-    """Catalog songs whose artist and title differ from a played pair only in case, spacing or 'The'.
+def missing_pairs(plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """Played pairs of artist and song that the catalog doesn't hold exactly, with their plays.
 
-    Pairs that the catalog holds exactly are left out. Plays are counted per pair first, so the
-    joins meet one row per distinct pair, however often it was played.
+    Plays are counted per pair first, so later joins meet one row per pair, however often it was played.
     """
     played = (plays.where("artist IS NOT NULL AND song IS NOT NULL")
               .groupBy("artist", "song").agg(F.count("*").alias("plays")))
     exact = songs.select(F.col("artist_name").alias("artist"), F.col("title").alias("song")).distinct()
-    missed = (played.join(exact, ["artist", "song"], "left_anti")
+    return played.join(exact, ["artist", "song"], "left_anti")
+
+
+def near_misses(plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """Catalog songs whose artist and title differ from a played pair only in case, spacing or 'The'.
+
+    Pairs that the catalog holds exactly are left out.
+    """
+    missed = (missing_pairs(plays, songs)
               .withColumn("plain_artist", plain_text("artist")).withColumn("plain_song", plain_text("song")))
     offered = (songs.where(F.col("song_id") != SONG_ID_SENTINEL)
                .select(plain_text("artist_name").alias("plain_artist"), plain_text("title").alias("plain_song"),
@@ -41,6 +49,19 @@ def link_near_miss_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_misses(month_plays(tables.listen_events(spark, data_dir)), tables.song_catalog(spark, data_dir))
 
 
+def misspelled(plays: DataFrame, songs: DataFrame, edits: int = 2) -> DataFrame:
+    """Catalog songs whose artist and title are together at most ``edits`` typing mistakes from a played pair."""
+    offered = (songs.where(F.col("song_id") != SONG_ID_SENTINEL)
+               .select("artist_name", "title", "song_id", "artist_id").distinct())
+    return (join_near(missing_pairs(plays, songs), offered, [("artist", "artist_name"), ("song", "title")], edits)
+            .groupBy("artist", "song", "song_id", "artist_id").agg(F.min("edits").alias("edits"), F.first("plays").alias("plays")))
+
+
+def link_misspelled_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog songs proposed for the month's played pairs that miss the catalog by a typing mistake or two."""
+    return misspelled(month_plays(tables.listen_events(spark, data_dir)), tables.song_catalog(spark, data_dir))
+
+
 def played_together(plays: DataFrame, folder: str, k: int = 10, least_sessions: int = 2) -> DataFrame:
     """For every song the ``k`` others heard in most of the same sessions.
 

@@ -136,5 +136,7 @@ TABLES_BY_NAME = {t.name: t for t in ALL_TABLES}
 MONTH_PREFIX = "log_data/2018/11/2018"
 # The page value that marks a song play.
 PLAY_PAGE = "NextSong"
+# The page that shows an advert between songs.
+ADVERT_PAGE = "Roll Advert"
 # The song id text the fact table leaves out.
 SONG_ID_SENTINEL = "None"

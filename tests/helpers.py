@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-RAW_TABLES = ("listen_events", "song_catalog", "log_lines", "bucket_objects")
+RAW_TABLES = ("listen_events", "song_catalog", "log_lines", "bucket_objects", "new_listener_events")
 
 
 def data_dir(sf: str) -> str:
