@@ -34,8 +34,8 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
     # load
-    "stage_event_log": staging.stage_event_log,
-    "stage_song_catalog": staging.stage_song_catalog,
+    "stage_event_log": staging.store_event_log,
+    "stage_song_catalog": staging.store_song_catalog,
     "fact_songplay": star.fact_songplay_job,
     "dim_user": star.dim_user_job,
     "dim_song": star.dim_song_job,

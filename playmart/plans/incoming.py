@@ -19,14 +19,17 @@ from playmart.sources.warehouse import write_table
 
 
 def load_incoming_lines(spark: SparkSession, lines: DataFrame, songs_stage: DataFrame, root: str,
-                        load: str = "first") -> DataFrame:
+                        load: str = "first", quarantine: bool = True) -> DataFrame:
     """Parse, quarantine and store fact rows below ``root``; returns the fact rows of all loads.
 
     Each load has folders of its own in every table, named by ``load``. Running one again
-    replaces its rows and leaves those of the others, quarantined ones included.
+    replaces its rows and leaves those of the others, quarantined ones included. With
+    ``quarantine`` off, a load in which any play breaks a typing rule fails and stores no fact rows.
     """
     stored = log_lines.store_parsed(spark, lines, f"{root}/lines/load={load}")
     rows = log_lines.good_rows(stored.where(F.col("line_status") == "good"))
+    if not quarantine:
+        log_lines.require_rules(rows)
     log_lines.failed_rules(rows).write.mode("overwrite").parquet(f"{root}/quarantined_plays/load={load}")
     fact = star.fact_songplay(log_lines.passing_plays(rows), songs_stage)
     write_table(fact, FACT_SONGPLAY, f"{root}/fact_songplay/load={load}", sort=False)
@@ -34,10 +37,10 @@ def load_incoming_lines(spark: SparkSession, lines: DataFrame, songs_stage: Data
 
 
 def load_incoming_week_fact(spark: SparkSession, data_dir: str, warehouse: str | None = None,
-                            load: str = "first") -> DataFrame:
+                            load: str = "first", quarantine: bool = True) -> DataFrame:
     """Load the incoming week's lines end to end; ``warehouse`` names a lasting target."""
     return load_incoming_lines(spark, tables.log_lines(spark, data_dir), staging.stage_song_catalog(spark, data_dir),
-                               warehouse or work_dir(spark, "incoming_week"), load)
+                               warehouse or work_dir(spark, "incoming_week"), load, bool(quarantine))
 
 
 # Reference SQL (DuckDB): lines that are one JSON object, their fields as text.

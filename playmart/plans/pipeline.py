@@ -2,13 +2,15 @@
 
 Staging tables are written once and the star tables are built from the stored
 staging rows, so each raw source is scanned once however many tables read it.
-Every table is written in overwrite mode with its rules checked in flight, so a
+Tables that don't need each other are written side by side. Every table
+replaces its earlier rows with its rules checked in flight, so a
 rerun, or a run after one that stopped partway, leaves the same tables and
 never appends twice.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,7 @@ from playmart.schemas import (
     EVENT_STAGE,
     FACT_SONGPLAY,
     SONG_STAGE,
+    TableSpec,
 )
 from playmart.session import work_dir
 from playmart.sources import json_files, staging, tables
@@ -40,18 +43,24 @@ STAR_BUILDS = [
 ]
 
 
+def _write_side_by_side(warehouse: str, rows: list[tuple[TableSpec, DataFrame, bool]]) -> None:
+    """Write tables at the same time, so that the last tasks of one don't keep the cluster waiting."""
+    with ThreadPoolExecutor(len(rows)) as pool:
+        jobs = [pool.submit(write_table, df, spec, f"{warehouse}/{spec.name}", sort=sort) for spec, df, sort in rows]
+    for job in jobs:
+        job.result()
+
+
 def run_pipeline(spark: SparkSession, stage_events: DataFrame, stage_songs: DataFrame,
                  warehouse: str) -> DataFrame:
     """Store staging and star tables below ``warehouse``; return (table_name, row_count).
 
     Row counts are read from the stored tables (Parquet footers answer them).
     """
-    write_table(stage_events, EVENT_STAGE, f"{warehouse}/{EVENT_STAGE.name}", sort=False)
-    write_table(stage_songs, SONG_STAGE, f"{warehouse}/{SONG_STAGE.name}", sort=False)
+    _write_side_by_side(warehouse, [(EVENT_STAGE, stage_events, False), (SONG_STAGE, stage_songs, False)])
     ev = spark.read.parquet(f"{warehouse}/{EVENT_STAGE.name}")
     so = spark.read.parquet(f"{warehouse}/{SONG_STAGE.name}")
-    for spec, build, sort in STAR_BUILDS:
-        write_table(build(ev, so), spec, f"{warehouse}/{spec.name}", mode="overwrite", sort=sort)
+    _write_side_by_side(warehouse, [(spec, build(ev, so), sort) for spec, build, sort in STAR_BUILDS])
     return row_counts(spark, warehouse, [t.name for t in ALL_TABLES])
 
 
@@ -81,11 +90,11 @@ def load_raw_warehouse(spark: SparkSession, files: str, warehouse: str,
     return run_pipeline_from_files(spark, f"{files}/{prefix}", f"{files}/{songs}", warehouse)
 
 
-def run_star_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole load over the raw tables into a fresh warehouse folder."""
+def run_star_etl(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Run the whole load over the raw tables, into the lasting folder ``warehouse`` or a fresh one."""
     return run_pipeline(spark, staging.stage_events(tables.listen_events(spark, data_dir)),
                         staging.stage_songs(tables.song_catalog(spark, data_dir)),
-                        work_dir(spark, "warehouse"))
+                        warehouse or work_dir(spark, "warehouse"))
 
 
 RUN_STAR_ETL_SQL = f"""

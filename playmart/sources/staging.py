@@ -12,8 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.schemas import EVENT_STAGE_COLUMNS, MONTH_PREFIX, SONG_STAGE_COLUMNS
+from playmart.schemas import (
+    EVENT_STAGE,
+    EVENT_STAGE_COLUMNS,
+    MONTH_PREFIX,
+    SONG_STAGE,
+    SONG_STAGE_COLUMNS,
+    TableSpec,
+)
+from playmart.session import work_dir
 from playmart.sources import tables
+from playmart.sources.warehouse import write_table
 
 
 def under_prefix(df: DataFrame, prefix: str, column: str = "source_file") -> DataFrame:
@@ -50,3 +59,19 @@ def stage_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalog record as a song staging row."""
     return stage_songs(tables.song_catalog(spark, data_dir))
+
+
+def _stored(rows: DataFrame, spec: TableSpec, warehouse: str | None) -> DataFrame:
+    path = f"{warehouse or work_dir(rows.sparkSession, 'staging')}/{spec.name}"
+    write_table(rows, spec, path, sort=False)
+    return rows.sparkSession.read.parquet(path)
+
+
+def store_event_log(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store the month's events as the event staging table, below ``warehouse`` if given, and read it back."""
+    return _stored(stage_event_log(spark, data_dir), EVENT_STAGE, warehouse)
+
+
+def store_song_catalog(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store all catalog records as the song staging table, below ``warehouse`` if given, and read it back."""
+    return _stored(stage_song_catalog(spark, data_dir), SONG_STAGE, warehouse)

@@ -9,6 +9,8 @@ no extra pass over the data.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,21 +75,47 @@ def sorted_for_storage(df: DataFrame, keys: list[str] | tuple[str, ...],
     return df.repartitionByRange(*cols, *[F.col(c) for c in spread]).sortWithinPartitions(*cols)
 
 
+def _swap_folders(spark: SparkSession, path: str, spare: str) -> None:
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    aside = f"{spare}-{uuid.uuid4().hex}"
+    for old, new in ((path, aside), (spare, path), (aside, spare)):
+        if not files.rename(hadoop.Path(old), hadoop.Path(new)):
+            raise OSError(f"could not rename {old} to {new}")
+
+
+def replace_rows(rows: DataFrame, path: str) -> None:
+    """Make the table at ``path`` hold exactly ``rows``, which may come from the table itself.
+
+    The rows are written once, to a spare folder beside the table that readers of the parent
+    folder don't see, and take the table's place when they are complete. A load that fails or
+    is killed while it writes leaves the earlier rows as they were. The spare folder then
+    holds the earlier rows until the next load writes over them.
+    """
+    if stored_rows(rows.sparkSession, path) is None:
+        rows.write.mode("overwrite").parquet(path)
+        return
+    parent, _, name = path.rstrip("/").rpartition("/")
+    spare = f"{parent}/.{name}.spare"
+    rows.write.mode("overwrite").parquet(spare)
+    _swap_folders(rows.sparkSession, path, spare)
+
+
 def write_table(df: DataFrame, spec: TableSpec, path: str, mode: str = "overwrite",
                 sort: bool = True) -> None:
     """Store a table at ``path``: conform, guard, optionally sort by the spec's key.
 
     ``mode="append"`` adds rows (a rerun appends again); ``mode="overwrite"``
-    replaces the stored contents with exactly these rows. Overwriting deletes the
-    old files before the first new row is checked, so where a table exists the
-    rules run over all rows beforehand; a refused load leaves it untouched.
+    replaces the stored contents with exactly these rows, once all of them are
+    written and checked.
     """
     out = guarded(df, spec)
-    if mode == "overwrite" and (spec.not_null or spec.widths) and stored_rows(df.sparkSession, path) is not None:
-        out.write.format("noop").mode("overwrite").save()
     if sort and spec.sort_key:
         out = sorted_for_storage(out, spec.sort_key)
-    out.write.mode(mode).parquet(path)
+    if mode == "overwrite":
+        replace_rows(out, path)
+    else:
+        out.write.mode(mode).parquet(path)
 
 
 def insert_append(df: DataFrame, spec: TableSpec, path: str) -> None:

@@ -5,10 +5,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.plans import pipeline
-from playmart.schemas import DIM_SONG, LISTEN_EVENTS_SCHEMA
+from playmart.plans import incoming, pipeline
+from playmart.schemas import DIM_SONG, LISTEN_EVENTS_SCHEMA, SONG_STAGE
 from playmart.sources.log_lines import rule_violations
-from playmart.sources.warehouse import insert_into, reload_table, stored_rows
+from playmart.sources.warehouse import insert_into, reload_table, replace_rows, stored_rows
 from playmart.streaming import io, jobs
 
 KEY = "log_data/2018/11/2018-11-{:02d}-events-000.json"
@@ -48,6 +48,37 @@ def test_a_refused_reload_keeps_the_stored_rows(spark):
     assert stored_rows(spark, f"{root}/nothing") is None
 
 
+def test_a_reload_computes_its_rows_once_and_may_read_the_table_itself(spark):
+    path = f"{tempfile.mkdtemp(prefix='reload-', dir='/tmp')}/numbers"
+    replace_rows(spark.range(5), path)
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    replace_rows(spark.read.parquet(path).mapInPandas(count, "id long").where("id > 1"), path)
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [2, 3, 4] and computed.value == 5
+    replace_rows(spark.range(1), path)
+    # The spare copy beside the table is no part of the folder that holds both.
+    assert [r.id for r in spark.read.option("recursiveFileLookup", True).parquet(path.rpartition("/")[0]).collect()] == [0]
+
+
+def test_strict_loads_refuse_plays_that_break_a_rule(spark):
+    # Made-up log lines; the second play has a space in its user id.
+    line = '{{"page":"NextSong","userId":"{}","ts":1,"itemInSession":1,"level":"free","artist":"A","song":"S"}}'
+    lines = spark.createDataFrame([("f", 1, line.format("26")), ("f", 2, line.format(" 26"))], "source_file string, line_no long, line string")
+    song = {"artist_id": "AR", "artist_name": "A", "song_id": "SO", "title": "S"}
+    songs = spark.createDataFrame([tuple(song.get(c) for c in SONG_STAGE.column_names)], ", ".join(f"{c} string" for c in SONG_STAGE.column_names))
+    root = tempfile.mkdtemp(prefix="strict-", dir="/tmp")
+    with pytest.raises(ValueError, match="userId.*1"):
+        incoming.load_incoming_lines(spark, lines, songs, root, quarantine=False)
+    assert stored_rows(spark, f"{root}/fact_songplay") is None
+    assert incoming.load_incoming_lines(spark, lines, songs, root).count() == 1
+    assert incoming.load_incoming_lines(spark, lines.where("line_no = 1"), songs, root, quarantine=False).count() == 1
+
+
 def test_create_warehouse_again_empties_it(spark):
     location = tempfile.mkdtemp(prefix="reset-", dir="/tmp")
     pipeline.create_warehouse(spark, "playmart_reset", location)

@@ -1,11 +1,13 @@
 """Staging keeps values as text: integers as digits, doubles as text that parses back exactly."""
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from playmart.schemas import EVENT_STAGE_COLUMNS, SONG_STAGE_COLUMNS
 from playmart.sources import staging, tables
-from tests.helpers import data_dir
+from tests.helpers import data_dir, normalized
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
@@ -37,3 +39,12 @@ def test_song_staging_round_trip(spark, sf):
                     | ~F.col("year").cast("string").rlike("^-?[0-9]+$"))
     assert bad.count() == 0
     assert stage.where(F.col("artist_location") == "").count() == raw.where(F.col("artist_location") == "").count()
+
+
+def test_staging_tables_are_stored(spark):
+    folder, warehouse = data_dir("sf0.001"), tempfile.mkdtemp(prefix="staging-", dir="/tmp")
+    for job, rows, name in ((staging.store_event_log, staging.stage_event_log, "event_stage"),
+                            (staging.store_song_catalog, staging.stage_song_catalog, "song_stage")):
+        for _ in range(2):  # storing again replaces the rows
+            job(spark, folder, warehouse)
+        assert normalized(spark.read.parquet(f"{warehouse}/{name}").collect()) == normalized(rows(spark, folder).collect())
