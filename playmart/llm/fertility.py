@@ -10,14 +10,17 @@ noise don't. Each text is measured with two public vocabularies:
   The mean over all blocks doesn't depend on the length of the text.
 
 A document is rejected if a measure lies outside the band of its language, or of its
-script where no language is given or the language has too few documents. Bands come from all documents of the group: the
+script where no language is given. Bands come from all documents of the group: the
 quartiles, widened on both sides by ``spread`` times the distance from the median to the
-farther quartile, or by a least margin where a group hardly varies. Plain rules about length and repetition
+farther quartile, or by a least margin where a group hardly varies. A language's quartiles are
+mixed with those of its script, which count as much as ``SCRIPT_DOCUMENTS`` of its own, so the
+bands of a rare language lean on related ones. Plain rules about length and repetition
 come first; what fails them says nothing about its language and stays out of the bands.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 
@@ -36,19 +39,20 @@ MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 SPREAD = 6.0
 MOST_BROADCAST_BANDS = 10_000
 BLOCK_TOKENS = 64
-# Fewer documents have no stable quartiles.
-LEAST_BAND_DOCUMENTS = 30
+# How many documents of a language its script's quartiles weigh as much as.
+SCRIPT_DOCUMENTS = 30
 # Measures with the least margin of their bands, and whether a high value counts against a text.
 # Entropy needs its margin for short texts, which have few blocks and so vary more than long ones.
 MEASURES = {"piece_chars": (0.4, True), "pair_chars": (0.4, True), "fallback": (0.05, True), "entropy": (0.06, False)}
 
 COUNTED = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-           "piece_chars double, pair_chars double, fallback double, entropy double")
+           "piece_chars double, pair_chars double, fallback double, entropy double, script string")
 
-# The script of the first letter found, for documents without a language.
-SCRIPTS = {"latin": r"\p{IsLatin}", "cyrillic": r"\p{IsCyrillic}", "greek": r"\p{IsGreek}", "arabic": r"\p{IsArabic}",
-           "hebrew": r"\p{IsHebrew}", "devanagari": r"\p{IsDevanagari}", "hangul": r"\p{IsHangul}",
-           "kana": r"[\p{IsHiragana}\p{IsKatakana}]", "han": r"\p{IsHan}"}
+
+def script(text: bytes) -> str:
+    """The script of a text's first letter, by the first word of the letter's Unicode name; ``none`` without letters."""
+    letter = next(filter(str.isalpha, text.decode("utf-8")), None)
+    return unicodedata.name(letter, "unnamed").split()[0].lower() if letter else "none"
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -129,31 +133,31 @@ class Fertility:
         symbols = sum(text.count(s) for s in SYMBOLS.encode())
         counts = len(words), chars, symbols, repeated_lines(text), repeated_words(words)
         if not words:
-            return *counts, None, None, None, None
+            return *counts, None, None, None, None, "none"
         ids = self.ids.gather(numbers)[0]
         n = max(1, len(ids))
         return (*counts, chars / n, chars / max(1, int(self.costs[numbers].sum())), float(self.is_byte[ids].sum() / n),
-                block_entropy(ids))
+                block_entropy(ids), script(text))
 
 
 def _measured(given: DataFrame, piece_model: bytes, ranks: bytes, text_col: str | None) -> DataFrame:
-    """The columns ``row`` and ``band`` of ``given`` with measures of the text.
+    """The columns ``row`` and ``lang`` of ``given`` with measures of the text.
 
     It is the column ``text``, or the field ``text_col`` of ``row``, so that it travels once.
     """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fertility = None
-        kinds = [pa.int64()] * 5 + [pa.float64()] * 4
+        kinds = [pa.int64()] * 5 + [pa.float64()] * 4 + [pa.string()]
         names = [c.split()[0] for c in COUNTED.split(", ")]
         for batch in batches:
             fertility = fertility or Fertility(piece_model, ranks)
             text = batch["text"] if text_col is None else batch["row"].field(text_col).cast(pa.binary())
             rows = [r for texts in text_slices(text) for r in fertility.measure(texts)]
-            columns = list(zip(*rows)) or [()] * 9
-            yield pa.RecordBatch.from_arrays([batch["row"], batch["band"], *[pa.array(c, k) for c, k in zip(columns, kinds)]],
-                                             ["row", "band", *names])
+            columns = list(zip(*rows)) or [()] * 10
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["lang"], *[pa.array(c, k) for c, k in zip(columns, kinds)]],
+                                             ["row", "lang", *names])
 
-    schema = StructType([given.schema["row"], given.schema["band"]])
+    schema = StructType([given.schema["row"], given.schema["lang"]])
     for column in COUNTED.split(", "):
         schema = schema.add(*column.split())
     return given.mapInArrow(measure, schema)
@@ -166,37 +170,36 @@ def judge_documents(docs: DataFrame, piece_model: bytes, ranks: bytes, carry: li
 
     A NULL or empty text has no words and fails the base rules. Documents without a language
     are grouped by the script of their first letter, those without letters form one group.
-    A group of fewer than ``LEAST_BAND_DOCUMENTS`` takes the bands of all documents in its script,
-    but never those of other scripts, which would reject every text of a rare one.
+    No text is judged by texts of other scripts, which would reject every text of a rare one.
     Repeated rows are judged alike; an empty table gives no rows. Measures are stored once in
     the shared folder, since the bands need all of them before the first verdict.
     """
     text = F.col(text_col).cast("string")
-    script = F.coalesce(*[F.when(text.rlike(rf"^\P{{L}}*{letter}"), F.lit(f"script:{name}"))
-                          for name, letter in SCRIPTS.items()], F.lit("script:none"))
-    group = F.coalesce(F.nullif(F.trim(F.col(lang_col).cast("string")), F.lit("")), script) if lang_col else script
+    lang = F.nullif(F.trim(F.col(lang_col).cast("string")), F.lit("")) if lang_col else F.lit(None).cast("string")
     carried = text_col in carry and docs.schema[text_col].dataType == StringType()
-    given = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), F.struct(group.alias("group"), script.alias("script")).alias("band"),
+    given = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), lang.alias("lang"),
                         *([] if carried else [text.cast("binary").alias("text")]))
     stored = work_dir(docs.sparkSession, "fertility")
     _measured(given, piece_model, ranks, text_col if carried else None).withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS)
-        | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))).write.option("compression", "zstd").parquet(stored)
+        | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))).withColumn(
+        "group", F.coalesce("lang", F.concat(F.lit("script:"), "script"))).write.option("compression", "zstd").parquet(stored)
     measured = docs.sparkSession.read.parquet(stored)
 
     def quartiles(level: str) -> DataFrame:
-        found = F.struct(*[F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in MEASURES])
-        return measured.where(~F.col("base_failed")).groupBy(F.col(f"band.{level}").alias(level)).agg(
-            found.alias(f"{level}_q"), F.count("*").alias(f"{level}_n"))
+        # Rounded measures have few values, so exact quartiles need little memory and don't depend on the order of rows.
+        found = F.struct(*[F.percentile(F.round(m, 3), [0.25, 0.5, 0.75]).alias(m) for m in MEASURES])
+        return measured.where(~F.col("base_failed")).groupBy(level).agg(found.alias(f"{level}_q"), F.count("*").alias(f"{level}_n"))
 
-    groups = quartiles("group").where(F.col("group_n") >= LEAST_BAND_DOCUMENTS)
     # Languages are few; a column of free text in their place makes the bands a table like any other.
-    few = measured.select("band.group").distinct().limit(MOST_BROADCAST_BANDS + 1).count() <= MOST_BROADCAST_BANDS
-    judged = (measured.select("*", "band.*").join(F.broadcast(groups) if few else groups, "group", "left")
-              .join(F.broadcast(quartiles("script")), "script", "left").withColumn("q", F.coalesce("group_q", "script_q")))
+    few = measured.select("group").distinct().limit(MOST_BROADCAST_BANDS + 1).count() <= MOST_BROADCAST_BANDS
+    groups = quartiles("group")
+    judged = (measured.join(F.broadcast(groups) if few else groups, "group", "left")
+              .join(F.broadcast(quartiles("script")), "script", "left"))
+    own = F.col("group_n") / (F.col("group_n") + SCRIPT_DOCUMENTS)
     reasons = []
     for measure, (margin, both) in MEASURES.items():
-        low, middle, high = (F.col(f"q.{measure}")[i] for i in range(3))
+        low, middle, high = (own * F.col(f"group_q.{measure}")[i] + (1 - own) * F.col(f"script_q.{measure}")[i] for i in range(3))
         width = F.greatest(spread * F.greatest(high - middle, middle - low), F.lit(margin))
         outside = F.col(measure) < low - width
         reasons.append(F.when(outside | (F.col(measure) > high + width) if both else outside, F.lit(measure)))

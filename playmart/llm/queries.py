@@ -48,7 +48,8 @@ def judge_fertility(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, tokenizer measures and verdict of every document."""
     judged = judge_documents(_documents(spark, folder), read_file(tokenizer_file("piece_bpe_32k.model")),
                              read_file(tokenizer_file("byte_bpe_multi_50k.tiktoken")), ["doc_id"])
-    return judged.select("row.doc_id", *judged.columns[1:])
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select("row.doc_id", *counts, *[c for c in judged.columns[1:] if c not in counts])
 
 
 def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,4 +107,5 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's archived record, found through the capture index by the page's URL."""
     pages, stored = spark.read.parquet(f"{folder}/pages.parquet"), work_dir(spark, "archives")
     write_archives(pages, stored)
-    return read_records(look_up(pages, stored)).drop("payload")
+    found, first = read_records(look_up(pages, stored)), ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return found.select(*first, *[c for c in found.columns if c not in (*first, "payload")])

@@ -29,6 +29,9 @@ BLOCK_ROWS, QUERY_ROWS = 4096, 1024
 SPREAD = 16
 SEGMENTS = (4, 16)
 
+# Whole numbers from here on may not fit a double.
+EXACT = 2.0**53
+
 BLOCKS = "block long, dims int, ids binary, rows binary, vectors binary"
 
 
@@ -43,6 +46,18 @@ def segment_features(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.stack([m * np.sqrt(p.shape[1]) for p, m in zip(parts, means)] + deviations, axis=1)
 
 
+def exact_scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Inner products of whole-number vectors, exact also where a double can't hold them."""
+    scores = queries @ vectors.T
+    unsure = np.outer(np.abs(queries).max(axis=1), np.abs(vectors).max(axis=1)) * queries.shape[1] >= EXACT
+    if not unsure.any():
+        return scores.astype(np.int64)
+    exact = np.where(unsure, 0, scores).astype(np.int64).astype(object)
+    for q, v in zip(*np.nonzero(unsure)):
+        exact[q, v] = sum(int(a) * int(b) for a, b in zip(queries[q], vectors[v]))
+    return exact
+
+
 def best_pairs(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, ids: np.ndarray, k: int,
                segments: tuple[int, ...] = SEGMENTS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query places, vector places and exact scores that hold each query's ``k`` best.
@@ -53,27 +68,36 @@ def best_pairs(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, ids: n
     if not len(vectors):
         return (np.zeros(0, np.int64),) * 3
     features = [(segment_features(queries, s), segment_features(vectors, s)) for s in segments]
-    bounds = features[0][0] @ features[0][1].T
+    # What rounding can take off a bound: half a unit, more where numbers are very large.
+    slack = 0.5 + 1e-12 * np.outer(np.linalg.norm(queries, axis=1), np.linalg.norm(vectors, axis=1))
+    bounds = features[0][0] @ features[0][1].T + slack
     has_own = np.flatnonzero(own >= 0)
     bounds[has_own, own[has_own]] = -np.inf
     # The k vectors with the highest rough bounds give a first k-th best score to beat.
     first = np.argpartition(-bounds, min(k, len(vectors)) - 1, axis=1)[:, :k]
-    scores = np.einsum("qd,qkd->qk", queries, vectors[first])
+    scores = np.einsum("qd,qkd->qk", queries, vectors[first]) - np.take_along_axis(slack, first, 1)
     scores[np.take_along_axis(bounds, first, 1) == -np.inf] = -np.inf
     beaten = scores.min(axis=1) if first.shape[1] == k else np.full(len(queries), -np.inf)
-    query, vector = np.nonzero((bounds >= beaten[:, None] - 0.5) & (bounds > -np.inf))
+    alive = (bounds >= beaten[:, None]) & (bounds > -np.inf)
     for fine_queries, fine_vectors in features[1:]:
-        alive = np.zeros(len(query), bool)
-        for at in range(0, len(query), 1 << 18):
-            q, v = query[at:at + (1 << 18)], vector[at:at + (1 << 18)]
-            alive[at:at + (1 << 18)] = np.einsum("ij,ij->i", fine_queries[q], fine_vectors[v]) >= beaten[q] - 0.5
-        query, vector = query[alive], vector[alive]
-    exact = np.concatenate([np.zeros(0), *(np.einsum("ij,ij->i", queries[query[at:at + (1 << 17)]], vectors[vector[at:at + (1 << 17)]])
-                                           for at in range(0, len(query), 1 << 17))]).astype(np.int64)
-    order = np.lexsort((ids[vector], -exact, query))
+        # Vectors that no query of the block needs any more are left out of the finer sums.
+        some = np.flatnonzero(alive.any(axis=0))
+        alive[:, some] &= fine_queries @ fine_vectors[some].T + slack[:, some] >= beaten[:, None]
+    some = np.flatnonzero(alive.any(axis=0))
+    found, alive = exact_scores(queries, vectors[some]), alive[:, some]
+    if len(some) > k:
+        # Only scores that reach the k-th best need sorting; rounding can't change which do.
+        rough = np.where(alive, found.astype(np.float64), -np.inf)
+        least = -np.partition(-rough, k - 1, axis=1)[:, k - 1]
+        alive &= rough >= (least - 1e-12 * np.abs(np.where(np.isfinite(least), least, 0)))[:, None]
+    query, vector = np.nonzero(alive)
+    exact, vector = found[query, vector], some[vector]
+    order = np.lexsort((ids[vector], -exact, query)) if exact.dtype != object else np.array(
+        sorted(range(len(query)), key=lambda i: (query[i], -exact[i], ids[vector[i]])), np.int64)
     query, vector, exact = query[order], vector[order], exact[order]
     rank = np.arange(len(query)) - np.searchsorted(query, query)
-    return query[rank < k], vector[rank < k], exact[rank < k]
+    within = np.clip(exact[rank < k], -2**63, 2**63 - 1) if exact.dtype == object else exact[rank < k]
+    return query[rank < k], vector[rank < k], within.astype(np.int64)
 
 
 def _blocks(rows: DataFrame, size: int) -> DataFrame:
@@ -89,12 +113,12 @@ def _blocks(rows: DataFrame, size: int) -> DataFrame:
             made += 1
             return pa.RecordBatch.from_pydict({
                 "block": [made - 1], "dims": pa.array([dims], pa.int32()), "ids": [np.array(ids, "<i8").tobytes()],
-                "rows": [np.array(numbers, "<i8").tobytes()], "vectors": [np.stack(vectors).astype("<i4").tobytes()]})
+                "rows": [np.array(numbers, "<i8").tobytes()], "vectors": [np.stack(vectors).astype("<f8").tobytes()]})
 
         for batch in batches:
             for vec_id, number, vector in zip(*(batch[c].to_pylist() for c in ("id", "row_id", "vector"))):
                 waiting = open_blocks.setdefault(len(vector), [])
-                waiting.append((vec_id, number, np.array(vector, np.int32)))
+                waiting.append((vec_id, number, np.array(vector, np.float64)))
                 if len(waiting) == size:
                     yield block(len(vector))
         for dims in list(open_blocks):
@@ -112,10 +136,13 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5, id_col: str = "vec_id",
     that repeats the query's id or vector, and ties go to the smaller id. With fewer
     candidates than ``k``, all are returned. Rows without an id, and vectors that are NULL,
     empty or hold a component that is missing or not finite, take no part; vectors are
-    compared with those of the same length. Other columns aren't read.
+    compared with those of the same length. Components may be of any size; a score beyond 64 bits
+    counts in full for the rank and is returned as the nearest 64-bit number. Other columns aren't read.
     """
     spark, path = vectors.sparkSession, work_dir(vectors.sparkSession, "vectors")
-    whole = F.transform(F.col(vector_col), lambda x: F.floor(x.cast("double") * scale).cast("int"))
+    # Doubles of 2**52 and more are whole numbers already.
+    floor = lambda x: F.when(F.abs(x) < 2.0**52, F.floor(x).cast("double")).otherwise(x)
+    whole = F.transform(F.col(vector_col), lambda x: floor(x.cast("double") * scale))
     usable = F.forall(F.col(vector_col), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     (vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col))
      .where(F.col("id").isNotNull() & (F.size(vector_col) > 0) & usable)
@@ -128,7 +155,7 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5, id_col: str = "vec_id",
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def matrix(row: dict, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             ids, numbers = (np.frombuffer(row[f"{side}_{c}"], "<i8") for c in ("ids", "rows"))
-            return ids, numbers, np.frombuffer(row[f"{side}_vectors"], "<i4").reshape(len(ids), -1).astype(np.float64)
+            return ids, numbers, np.frombuffer(row[f"{side}_vectors"], "<f8").reshape(len(ids), -1)
 
         for batch in batches:
             for at in range(batch.num_rows):

@@ -90,6 +90,16 @@ def test_rare_languages_take_the_bands_of_their_script(spark):
     assert {r.doc_id for r in judged if not r.kept} == {90}
 
 
+def test_rare_scripts_are_judged_by_their_own_texts(spark):
+    # Made-up words: sixty Georgian texts and three Thai ones, all without a language.
+    rng = np.random.default_rng(7)
+    words = lambda first, last: " ".join("".join(map(chr, rng.integers(first, last, rng.integers(2, 9)))) for _ in range(120))
+    texts = [words(0x10D0, 0x10F0) for _ in range(60)] + [words(0x0E01, 0x0E2E) for _ in range(3)]
+    docs = spark.createDataFrame([(i, t, *[None] * 10) for i, t in enumerate(texts)], SCHEMA)
+    judged = judge_documents(docs, *vocabularies(), ["doc_id"])
+    assert judged.where("NOT kept").count() == 0 and {r.script for r in judged.select("script").distinct().collect()} == {"georgian", "thai"}
+
+
 def test_length_does_not_count_against_a_text(spark):
     long = prose(900, 500_000)
     assert len(long) > 2_000_000
@@ -113,6 +123,27 @@ def test_later_passages_go(spark):
     assert {line for lines in rows.values() for line in lines} <= kept
 
 
+def test_passages_equal_brute_force(spark):
+    # Made-up lines from a small stock, so that many passages repeat: some indented, blank, or half as long as a long line.
+    rng = np.random.default_rng(12)
+    stock = [f"line {i}" for i in range(9)] + ["    line 1", "    line 2", "\tline 1 ", "", " ", "x" * 130, "y" * 130]
+    texts = ["\n".join(rng.choice(stock, rng.integers(1, 14))) for _ in range(150)] + ["    line 1\n    line 2\n    line 3"]
+    seen, expected = set(), {}
+    for number, text in enumerate(texts):
+        lines = text.split("\n")
+        filled, gone = [i for i, line in enumerate(lines) if line.strip()], set()
+        for size in (1, 2, 3):
+            for k in range(len(filled) - size + 1):
+                at = filled[k:k + size]
+                window = tuple(lines[i] for i in at)
+                if size == 3 or sum(map(len, window)) >= 250:
+                    gone |= set(at) if window in seen else set()
+                    seen.add(window)
+        expected[number] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+    docs = spark.createDataFrame([(i, t, *[None] * 10) for i, t in enumerate(texts)], SCHEMA).repartition(4)
+    assert {r.row.doc_id: r.text for r in drop_repeated_passages(docs).collect()} == expected
+
+
 def test_passages_in_long_lines_go(spark):
     sentences = lambda seed: prose(seed, 60, 15).split("\n")
     a, b, c = sentences(11), sentences(12), sentences(13)

@@ -14,7 +14,9 @@ def test_search_equals_brute_force(spark):
     rows = [(i, [round(rng.gauss(0, 0.2), 2) for _ in range(24)]) for i in range(400)]
     rows += [(400 + i, rows[i][1]) for i in range(40)] + [rows[0], rows[50], rows[50]]
     odd = [(None, rows[1][1]), (900, None), (950, []), (1000, [float("nan")] * 24), (1001, [None] * 24),
-           (1002, [float("inf")] + [0.0] * 23), (1050, [0.5, 0.25]), (1051, [0.5, 0.5]), (1100, [1.0])]
+           (1002, [float("inf")] + [0.0] * 23), (1050, [0.5, 0.25]), (1051, [0.5, 0.5]), (1100, [1.0]),
+           # Components beyond 32 bits, and scores that differ in digits a double doesn't hold.
+           *[(1150 + i, [1e7, 3.0 + i % 3, -2.0e6]) for i in range(9)]]
     frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>").repartition(4)
     used = [(i, [math.floor(256 * x) for x in v]) for i, v in
             [(r.vec_id, r.embedding) for r in frame.collect()]
