@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding as recursive queries.
 
-A rank file lists the tokens of a vocabulary in order of merging. Each task loads it into
+A rank file lists the tokens of a vocabulary in order of merging. Each worker loads it into
 an in-process DuckDB and encodes the distinct words of its texts in bulk. A word starts as
 one row per byte. Every step of the recursion joins neighbouring tokens with the merge
 table, finds each word's lowest-ranking pair, the leftmost if it occurs more than once, and
@@ -14,6 +14,7 @@ them ordinary text.
 from __future__ import annotations
 
 import base64
+import uuid
 from collections.abc import Iterator
 from itertools import chain
 
@@ -27,6 +28,7 @@ from playmart.llm.vocabulary import (
     Ragged,
     WordIndex,
     cut_text,
+    shared_by_tasks,
     spellings,
     text_slices,
 )
@@ -34,8 +36,8 @@ from playmart.llm.vocabulary import (
 # How texts split into words before any merging; the pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Words encoded by one query, and the length from which words are encoded by RUNS_SQL.
-WORDS_PER_QUERY, LONG_WORD = 30_000, 100
+# Words encoded by one query, and the bytes above which words are encoded by RUN_STEP_SQL.
+WORDS_PER_QUERY, LONG_WORD = 30_000, 400
 
 # All splits of a token into two others: each is a pair that merges into it. A merge is
 # ``tidy`` if the new token takes part in no pair of a lower rank than its own.
@@ -130,30 +132,33 @@ class BytePairs:
         found = self.con.sql(WORDS_SQL).to_arrow_table()["ids"].combine_chunks()
         return [found.flatten().to_numpy(), found.value_lengths().to_numpy()]
 
-    def _long(self, spelled: str) -> list[np.ndarray]:
-        known = self.con.execute("SELECT token FROM vocab WHERE txt = ?", [spelled]).fetchall()
-        if known:
-            return [np.array(known[0]), np.array([1])]
-        self.con.register("bytes", pa.table({"pos": range(len(spelled)), "txt": list(spelled)}))
-        self.con.execute("CREATE OR REPLACE TABLE tokens AS SELECT 0 AS word, pos, token FROM bytes JOIN vocab USING (txt)")
+    def _long(self, spelled: list[str]) -> list[np.ndarray]:
+        """Words of many bytes, all at once: each step contracts pairs in every one of them."""
+        self.con.register("words", pa.table({"word": pa.array(range(len(spelled)), pa.int32()), "txt": spelled}))
+        self.con.execute("""CREATE OR REPLACE TABLE tokens AS
+            SELECT word, 1 AS pos, token FROM words JOIN vocab USING (txt) UNION ALL
+            SELECT word, pos, v.token
+            FROM (SELECT word, unnest(string_split(txt, '')) AS ch, generate_subscripts(string_split(txt, ''), 1) AS pos
+                  FROM words WHERE txt NOT IN (SELECT txt FROM vocab)) JOIN vocab v ON v.txt = ch""")
         size = lambda: self.con.execute("SELECT count(*) FROM tokens").fetchall()[0][0]
         now, before = size(), None
         while now != before:
             self.con.execute(RUN_STEP_SQL)
             now, before = size(), now
-        return [self.con.sql("SELECT token FROM tokens ORDER BY pos").to_arrow_table()["token"].to_numpy(),
-                np.array([now])]
+        found = self.con.sql("SELECT word, token FROM tokens ORDER BY word, pos").to_arrow_table()
+        return [found["token"].to_numpy(), np.bincount(found["word"].to_numpy(), minlength=len(spelled))]
 
     def _learn(self) -> None:
         words, self.words.fresh = self.words.fresh, []
         spelled = [w.encode("utf-8").decode("latin-1") for w in words]
-        first = 0
-        for at in [*(i for i, w in enumerate(spelled) if len(w) > LONG_WORD), len(spelled)]:
-            for begin in range(first, at, WORDS_PER_QUERY):
-                self.ids.append(*self._bulk(spelled[begin:min(at, begin + WORDS_PER_QUERY)]))
-            if at < len(spelled):
-                self.ids.append(*self._long(spelled[at]))
-            first = at + 1
+        long = np.array([len(w) > LONG_WORD for w in spelled], bool)
+        coded, some = Ragged(np.int32), [w for w in spelled if len(w) <= LONG_WORD]
+        for begin in range(0, len(some), WORDS_PER_QUERY):
+            coded.append(*self._bulk(some[begin:begin + WORDS_PER_QUERY]))
+        if long.any():
+            coded.append(*self._long([w for w in spelled if len(w) > LONG_WORD]))
+        # The long words were coded last.
+        self.ids.append(*coded.gather(np.where(long, len(some) + np.cumsum(long) - 1, np.cumsum(~long) - 1)))
 
     def _words(self, text: str) -> list[int]:
         return list(map(self.words.__getitem__, self.split(text)))
@@ -197,11 +202,11 @@ def encode_and_decode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", tex
     Strings of special tokens are ordinary text. Ids of documents may be NULL or repeat,
     other columns aren't read, and an empty table gives no rows.
     """
+    job = uuid.uuid4().hex
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = None
         for batch in batches:
-            pairs = pairs or BytePairs(ranks)
-            at = 0
+            pairs, at = shared_by_tasks(job, lambda: BytePairs(ranks)), 0
             for texts in text_slices(batch["text"]):
                 ids = pairs.encode(texts)
                 yield pa.RecordBatch.from_arrays(

@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 import pytest
 
-from playmart.llm.byte_pairs import SPLIT_PATTERN, encode_and_decode, read_ranks
+from playmart.llm.byte_pairs import SPLIT_PATTERN, BytePairs, encode_and_decode, read_ranks
 from playmart.llm.packing import TIERS, pack_documents
 from playmart.llm.prefix_encoding import WordTokenizer, encode_words
 from playmart.llm.token_counts import count_tokens
@@ -153,6 +153,22 @@ def test_recursive_merges_equal_the_library(spark):
     assert sorted(coded, key=key) == sorted(expected, key=key)
 
 
+def test_many_long_words_take_seconds():
+    import random
+    import time
+
+    import tiktoken
+
+    # Made-up runs of Thai letters without a space, rulers and a very long run of one letter.
+    definition, rng = read_file(tokenizer_file("byte_bpe_multi_50k.tiktoken")), random.Random(3)
+    texts = ["".join(chr(rng.randrange(0x0E01, 0x0E2F)) for _ in range(60)) for _ in range(1000)]
+    texts += ["".join(rng.choice("日本語文字列") for _ in range(300)) for _ in range(20)] + ["-" * 3000, "=" * 999]
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(definition), special_tokens={})
+    pairs, began = BytePairs(definition), time.process_time()
+    assert [ids.tolist() for ids in pairs.encode(texts)] == [library.encode_ordinary(t) for t in texts]
+    assert time.process_time() - began < 60
+
+
 def test_empty_tables(spark, byte_bpe):
     none = empty(spark)
     assert read_token_files(write_token_files(none, work_dir(spark, "test_tokens"), byte_bpe, 2)).count() == 0
