@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 
 from playmart.llm.vocabulary import (
     REMEMBERED_WORDS,
+    SHARED_WORDS,
     Ragged,
     WordIndex,
     cut_text,
+    most_used,
     shared_by_tasks,
     spellings,
     text_slices,
@@ -124,7 +126,7 @@ class BytePairs:
 
     def _forget(self) -> None:
         # Pieces of text between white space, and the words that the pattern makes of them.
-        self.pieces, self.parts, self.sure = WordIndex(), Ragged(np.int64), np.zeros(0, bool)
+        self.pieces, self.parts, self.sure, self.uses = WordIndex(), Ragged(np.int64), np.zeros(0, bool), np.zeros(0, np.int64)
         self.words, self.ids = WordIndex(), Ragged(np.int32)
 
     def _bulk(self, spelled: list[str]) -> list[np.ndarray]:
@@ -165,8 +167,14 @@ class BytePairs:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each whole text; none for a NULL or an empty one."""
-        if len(self.pieces) > REMEMBERED_WORDS:
+        if len(self.words) > SHARED_WORDS:
             self._forget()
+        elif len(self.pieces) > REMEMBERED_WORDS:
+            # Splitting a piece again is cheap, so rare ones go before any encoded word does.
+            kept = most_used(self.uses, REMEMBERED_WORDS // 2)
+            self.pieces.keep(kept)
+            self.parts.keep(kept)
+            self.sure, self.uses = self.sure[kept], self.uses[kept] // 2
         cut = []
         for text in texts:
             head, *rest = cut_text(text or "")
@@ -176,6 +184,8 @@ class BytePairs:
         parts = list(map(self._words, pieces))
         self.sure = np.append(self.sure, sure)
         self.parts.append(np.fromiter(chain.from_iterable(parts), np.int64), np.array(list(map(len, parts)), np.int64))
+        self.uses = np.append(self.uses, np.zeros(len(fresh), np.int64)) + np.bincount(
+            np.concatenate([np.zeros(0, np.int64), *[rest for _, rest in cut]]), minlength=len(self.pieces))
         words = [np.append(np.array(self._words(head), np.int64), self.parts.gather(rest)[0])
                  if self.sure[rest].all() and (head.split() == [head] or not head) else np.array(self._words(text), np.int64)
                  for text, (head, rest) in zip(texts, cut)]

@@ -12,7 +12,7 @@ from playmart.llm.token_counts import count_tokens
 from playmart.llm.token_files import read_token_files, token_files, write_token_files
 from playmart.llm.vocabulary import read_file, tokenizer_file
 from playmart.session import work_dir
-from tests.llm.samples import documents, empty
+from tests.llm.samples import documents, empty, prose
 
 
 def library_ids(name: str, texts: list) -> list[list[int]]:
@@ -153,6 +153,20 @@ def test_recursive_merges_equal_the_library(spark):
     assert sorted(coded, key=key) == sorted(expected, key=key)
 
 
+def test_ids_stay_right_when_memory_is_full(monkeypatch):
+    import tiktoken
+
+    definition = read_file(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(definition), special_tokens={})
+    texts, pairs = [prose(seed % 40, 300) for seed in range(90)], BytePairs(definition)
+    for pieces, words in ((500, 10**6), (500, 900)):
+        monkeypatch.setattr("playmart.llm.byte_pairs.REMEMBERED_WORDS", pieces)
+        monkeypatch.setattr("playmart.llm.byte_pairs.SHARED_WORDS", words)
+        for first in range(0, 90, 5):
+            some = texts[first:first + 5]
+            assert [ids.tolist() for ids in pairs.encode(some)] == [library.encode_ordinary(t) for t in some]
+
+
 def test_many_long_words_take_seconds():
     import random
     import time
