@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 import sys
 from collections.abc import Callable, Iterator
 from types import ModuleType
@@ -23,6 +24,8 @@ import pyarrow.compute as pc
 REMEMBERED_WORDS = 600_000
 # The same for encoders that the tasks of a job share; about 250 bytes a word.
 SHARED_WORDS = 900_000
+PUNCTUATION = string.punctuation
+LAST_PLAIN_LETTER = "ɏ"
 
 
 def read_file(path: str) -> bytes:
@@ -135,38 +138,84 @@ def most_used(uses: np.ndarray, most: int) -> np.ndarray:
 
 
 class TextEncoder:
-    """Ids of whole texts by a byte-level ``tokenizers`` file, without added special tokens."""
+    """Ids of whole texts by a byte-level ``tokenizers`` file, without added special tokens.
+
+    Plain words, Latin letters with or without ASCII punctuation after them, are cut here and go
+    straight to the library's BPE model. That takes half the time of the library's own way from
+    text to ids, which all other words take.
+    """
 
     def __init__(self, definition: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
-        self.tokenizer = Tokenizer.from_str(definition.decode("utf-8"))
-        self.special = [t["content"] for t in json.loads(definition)["added_tokens"]]
+        self.tokenizer, rules = Tokenizer.from_str(definition.decode("utf-8")), json.loads(definition)
+        self.special = [t["content"] for t in rules["added_tokens"]]
         names = self.tokenizer.get_vocab(with_added_tokens=True)
         self.opens_word = np.zeros(max(names.values()) + 1, bool)
         # In byte-level vocabularies these two characters stand for a space and a line feed.
         self.opens_word[[i for name, i in names.items() if name[0] in "ĠĊ"]] = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self.index, self.ids, self.sure = WordIndex(), Ragged(), np.zeros(0, bool)
+        splits = rules["pre_tokenizer"]
+        self.cuts_plain_words = (splits["type"] == "ByteLevel" and splits.get("use_regex", True)
+                                 and not splits["add_prefix_space"] and rules["normalizer"] is None)
+        self.model, spell = self.tokenizer.model, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        # The vocabulary's spelling of every character that a plain word can hold.
+        self.spelling = {c: spell.pre_tokenize_str(chr(c))[0][0] for c in range(ord(" "), ord(LAST_PLAIN_LETTER) + 1)}
+        self.index, self.ids, self.sure, self.uses = WordIndex(), Ragged(), np.zeros(0, bool), np.zeros(0, np.int64)
         self.heads: dict[str, np.ndarray] = {}
+        self.tails: dict[str, list[int]] = {}
+
+    def _make_room(self) -> None:
+        """Forget words that were met once, and the rarest others."""
+        kept = most_used(self.uses, SHARED_WORDS // 2)
+        self.index.keep(kept)
+        self.ids.keep(kept)
+        self.sure, self.uses = self.sure[kept], self.uses[kept] // 2
+        self.heads, self.tails = {}, {}
 
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _tail(self, punctuation: str) -> list[int]:
+        if punctuation not in self.tails:
+            self.tails[punctuation] = [t.id for t in self.model.tokenize(punctuation)]
+        return self.tails[punctuation]
+
+    def _plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which words are plain, the ids of these after a space, and their lengths."""
+        stems = [w.rstrip(PUNCTUATION) for w in words]
+        plain = [self.cuts_plain_words and s.isalpha() and (s.isascii() or max(s) <= LAST_PLAIN_LETTER) for s in stems]
+        tails = [w[len(s):] for w, s, p in zip(words, stems, plain) if p]
+        spelled = "".join([" " + s for s, p in zip(stems, plain) if p]).translate(self.spelling)
+        ids, ends, merge = [], [0], self.model.tokenize
+        for stem, tail in zip(spelled.split("Ġ")[1:], tails):
+            ids += [t.id for t in merge("Ġ" + stem)]
+            if tail:
+                ids += self._tail(tail)
+            ends.append(len(ids))
+        return np.array(plain, bool), np.array(ids, np.uint32), np.diff(ends)
+
+    def _together(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pieces that are sure to be cut rightly, encoded as one text, and their lengths."""
+        ids = np.concatenate([np.zeros(0, np.uint32), *self._whole(["".join(pieces[i:i + 2000]) for i in range(0, len(pieces), 2000)])])
+        begins = np.flatnonzero(self.opens_word[ids])
+        if len(begins) != len(pieces):
+            raise ValueError("the tokenizer joins words across white space; it is not byte-level BPE")
+        return ids, np.diff(np.append(begins, len(ids)))
+
     def _learn(self) -> None:
         fresh, self.index.fresh = self.index.fresh, []
         pieces, sure = spellings(fresh)
-        known = pieces if sure.all() else [p for p, s in zip(pieces, sure) if s]
-        ids = np.concatenate([np.zeros(0, np.uint32), *self._whole(["".join(known[i:i + 2000]) for i in range(0, len(known), 2000)])])
-        begins = np.flatnonzero(self.opens_word[ids])
-        if len(begins) != len(known):
-            raise ValueError("the tokenizer joins words across white space; it is not byte-level BPE")
-        lengths = np.zeros(len(fresh), np.int64)
-        lengths[sure] = np.diff(np.append(begins, len(ids)))
-        self.ids.append(ids, lengths)
+        plain, ids, lengths = self._plain(fresh)
+        coded = Ragged()
+        coded.append(ids, lengths)
+        coded.append(*self._together([pieces[i] for i in np.flatnonzero(sure & ~plain)]))
+        # Pieces that aren't sure have no ids; their texts are encoded whole.
+        coded.append(np.zeros(0, np.uint32), np.zeros(1, np.int64))
+        order = np.full(len(fresh), coded.rows - 1)
+        order[plain] = np.arange(len(lengths))
+        order[sure & ~plain] = np.arange(len(lengths), coded.rows - 1)
+        self.ids.append(*coded.gather(order))
         self.sure = np.append(self.sure, sure)
 
     def _head(self, head: str) -> np.ndarray:
@@ -178,13 +227,15 @@ class TextEncoder:
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text; none for a NULL or an empty one."""
         if len(self.index) > SHARED_WORDS:
-            self._forget()
+            self._make_room()
         cut = []
         for text in texts:
             head, *rest = cut_text(text or "")
             whole = head.split() != [head] and head != "" or any(s in text for s in self.special if text)
             cut.append((None if whole else head, np.fromiter(map(self.index.__getitem__, rest), np.int64, len(rest))))
         self._learn()
+        self.uses = np.append(self.uses, np.zeros(len(self.index) - len(self.uses), np.int64)) + np.bincount(
+            np.concatenate([np.zeros(0, np.int64), *[rest for _, rest in cut]]), minlength=len(self.index))
         return [self._whole([text])[0] if head is None or not self.sure[rest].all() else
                 np.append(self._head(head), self.ids.gather(rest)[0]) for text, (head, rest) in zip(texts, cut)]
 

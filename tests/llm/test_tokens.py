@@ -1,5 +1,6 @@
 """Token operators give the ids of the public libraries, for every odd text."""
 
+import random
 import zlib
 
 import numpy as np
@@ -10,7 +11,7 @@ from playmart.llm.packing import TIERS, pack_documents
 from playmart.llm.prefix_encoding import WordTokenizer, encode_words
 from playmart.llm.token_counts import count_tokens
 from playmart.llm.token_files import read_token_files, token_files, write_token_files
-from playmart.llm.vocabulary import read_file, tokenizer_file
+from playmart.llm.vocabulary import TextEncoder, read_file, tokenizer_file
 from playmart.session import work_dir
 from tests.llm.samples import documents, empty, prose
 
@@ -50,6 +51,18 @@ def test_token_files_round_trip(spark, byte_bpe):
     assert {(r.doc_id, r.start) for r in some} <= {(r.doc_id, r.start) for r in read}
 
 
+def test_words_cut_here_equal_the_library_while_memory_fills_up(byte_bpe, monkeypatch):
+    monkeypatch.setattr("playmart.llm.vocabulary.SHARED_WORDS", 500)
+    rng = random.Random(5)
+    # Made-up texts: letters at the ends of the plain range, contractions and punctuation.
+    odd = ["".join(rng.choice("ab'sÉ×ªɏɐĠ \n.!_7日") for _ in range(60)) for _ in range(500)]
+    texts = odd + ["it's 'tis' we'll! \nIt's", "×÷ ʼn º_µ À_b_c foo_ _foo"] + [prose(i, 200) for i in range(50)]
+    encoder = TextEncoder(byte_bpe)
+    found = [ids.tolist() for i in range(0, len(texts), 40) for ids in encoder.encode(texts[i:i + 40])]
+    assert found == library_ids("byte_bpe_50k.json", texts)
+    assert len(encoder.index) < 3000
+
+
 def test_token_file_reads_as_plain_zstandard_and_detects_damage(spark, byte_bpe, tmp_path):
     import zstandard
 
