@@ -16,6 +16,7 @@ from playmart.plans import (
     adverts,
     catalog,
     conversion,
+    erasure,
     estimates,
     incoming,
     listeners,
@@ -42,6 +43,7 @@ JOBS: dict[str, Job] = {
     "dim_artist": star.dim_artist_job,
     "dim_time": star.dim_time_job,
     "run_star_etl": pipeline.run_star_etl,
+    "erase_cancelled_users": erasure.erase_cancelled_users,
     "overwrite_reload_table": storage.overwrite_reload_table,
     "write_sorted_dimensions": storage.write_sorted_dimensions,
     "write_fact_partitioned_by_day": storage.write_fact_partitioned_by_day,

@@ -84,6 +84,11 @@ def _swap_folders(spark: SparkSession, path: str, spare: str) -> None:
             raise OSError(f"could not rename {old} to {new}")
 
 
+def _spare_folder(path: str) -> str:
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/.{name}.spare"
+
+
 def replace_rows(rows: DataFrame, path: str) -> None:
     """Make the table at ``path`` hold exactly ``rows``, which may come from the table itself.
 
@@ -95,12 +100,16 @@ def replace_rows(rows: DataFrame, path: str) -> None:
     if stored_rows(rows.sparkSession, path) is None:
         rows.write.mode("overwrite").parquet(path)
         return
-    parent, _, name = path.rstrip("/").rpartition("/")
-    spare = f"{parent}/.{name}.spare"
+    spare = _spare_folder(path)
     rows.write.mode("overwrite").parquet(spare)
     _swap_folders(rows.sparkSession, path, spare)
 
 
+def clear_earlier_rows(spark: SparkSession, spec: TableSpec, path: str) -> None:
+    """Write an empty table over the earlier rows that ``replace_rows`` leaves in the spare folder."""
+    spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(_spare_folder(path))
+
+
 def write_table(df: DataFrame, spec: TableSpec, path: str, mode: str = "overwrite",
                 sort: bool = True) -> None:
     """Store a table at ``path``: conform, guard, optionally sort by the spec's key.
