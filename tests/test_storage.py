@@ -233,3 +233,11 @@ def test_bucketed_star_joins_without_shuffle(spark):
     assert "SortMergeJoin" in plan, plan
     assert "hashpartitioning(start_time" not in plan and "hashpartitioning(time_key" not in plan, plan
     assert_same_bag(spark.table("playmart_bucketed.fact_songplay"), star.FACT_SONGPLAY_SQL, folder)
+
+
+def test_busy_file_is_indexed_in_several_parts(spark, monkeypatch):
+    monkeypatch.setattr(storage, "INDEX_FILE_ROWS", 100)
+    path = os.path.join(tempfile.mkdtemp(dir="/tmp"), "index")
+    rows = spark.range(1000).select(F.lit("busy").alias("source_file"), F.lit(1).alias("ts"))
+    assert storage.index_by(spark, rows, "source_file", path).count() == 1000
+    assert len([f for f in os.listdir(f"{path}/source_file=busy") if f.endswith(".parquet")]) >= 10
