@@ -108,9 +108,10 @@ def fact_songplay_in_time_order(stage_events: DataFrame, stage_songs: DataFrame,
     """Fact rows range-partitioned and sorted by start_time, ready to store.
 
     When the catalog side passes the size check, the plays are range-partitioned
-    on their time *before* a broadcast join, which keeps the streamed side's
-    partitioning: the fan-out rows need one sort within their partitions and no
-    second shuffle, and range sampling reads only the plays' time column.
+    on their time and sorted *before* a broadcast join, which passes the streamed
+    side's rows on in their order: the fan-out rows, several times as many, need
+    neither a sort nor a second shuffle, and range sampling reads only the plays'
+    time column.
     A larger catalog takes the shuffle join, then a range sort of the fact.
     """
     p, s = _fact_sides(stage_events, stage_songs)
@@ -120,9 +121,9 @@ def fact_songplay_in_time_order(stage_events: DataFrame, stage_songs: DataFrame,
     t = cast_long("ts")
     # The play's user and position spread a millisecond shared by many plays over
     # several ranges; files still hold non-decreasing times.
-    ranged = p.repartitionByRange(t.asc_nulls_first(), F.col("userId"), F.col("itemInSession"))
-    fact = _fact_columns(join_any_key(ranged, F.broadcast(s), ANY_KEY_PAIRS, how="inner"))
-    return fact.sortWithinPartitions(F.col("start_time").asc_nulls_first())
+    ranged = (p.repartitionByRange(t.asc_nulls_first(), F.col("userId"), F.col("itemInSession"))
+              .sortWithinPartitions(t.asc_nulls_first()))
+    return _fact_columns(join_any_key(ranged, F.broadcast(s), ANY_KEY_PAIRS, how="inner"))
 
 
 def dim_user(stage_events: DataFrame) -> DataFrame:

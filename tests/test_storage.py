@@ -235,6 +235,14 @@ def test_bucketed_star_joins_without_shuffle(spark):
     assert_same_bag(spark.table("playmart_bucketed.fact_songplay"), star.FACT_SONGPLAY_SQL, folder)
 
 
+def test_fan_out_rows_are_not_sorted_again(spark):
+    folder = data_dir("sf0.001")
+    fact = star.fact_songplay_in_time_order(staging.stage_event_log(spark, folder), staging.stage_song_catalog(spark, folder))
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    # The plan lists the last step first: plays are sorted before the join makes several rows of each.
+    assert 0 < plan.index("BroadcastHashJoin") < plan.index("Sort [")
+
+
 def test_busy_file_is_indexed_in_several_parts(spark, monkeypatch):
     monkeypatch.setattr(storage, "INDEX_FILE_ROWS", 100)
     path = os.path.join(tempfile.mkdtemp(dir="/tmp"), "index")
