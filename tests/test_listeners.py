@@ -1,5 +1,8 @@
 """Jobs on listeners and adverts equal their SQL, on regular and odd tables."""
 
+import os
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,3 +43,11 @@ def test_stored_weeks_add_up_to_the_cube(spark):
     parts = whole.where(first).unionByName(whole.where(~first))
     cube = lambda rows: sorted(map(str, listeners.listening_cube(rows).collect()))
     assert cube(parts) == cube(whole)
+
+
+def test_cube_input_is_dealt_over_tasks_by_rows(spark):
+    # One dense file would otherwise be one task, which makes 16 rows of each of its rows.
+    path = os.path.join(tempfile.mkdtemp(dir="/tmp"), "rows")
+    spark.range(1000).coalesce(1).write.parquet(path)
+    spread = listeners.spread_rows(spark.read.parquet(path), rows_per_task=100)
+    assert spread.rdd.getNumPartitions() == 11 and spread.count() == 1000
