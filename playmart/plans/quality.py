@@ -37,7 +37,7 @@ class StarFrames:
 
     @property
     def fact(self) -> DataFrame:
-        return star.fact_songplay(self.stage_events, self.stage_songs)
+        return star.fact_songplay(self.stage_events, star.copied_if_small(self.stage_songs))
 
     @property
     def user(self) -> DataFrame:

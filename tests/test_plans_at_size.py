@@ -14,3 +14,12 @@ def plan(df):
 def test_weekly_report_looks_up_times_before_plays_meet_the_catalog(spark):
     report = star_reports.star_weekly_artist_report(spark, data_dir("sf0.001"))
     assert "hashpartitioning(start_time" not in plan(report)
+
+
+def test_quality_checks_copy_a_small_catalog(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(quality.StarFrames(spark, data_dir("sf0.001")).fact)
+    finally:
+        spark.conf.unset(setting)
