@@ -62,19 +62,26 @@ def link_misspelled_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return misspelled(month_plays(tables.listen_events(spark, data_dir)), tables.song_catalog(spark, data_dir))
 
 
+# Songs heard in sessions that one task pairs. Each is in about ten pairs, far more in long sessions.
+PAIRED_ROWS = 200_000
+
+
 def played_together(plays: DataFrame, folder: str, k: int = 10, least_sessions: int = 2) -> DataFrame:
     """For every song the ``k`` others heard in most of the same sessions.
 
     Songs are numbered once, in a table stored below ``folder``, so that the pairs of a session
     are pairs of numbers. Songs heard in fewer than ``least_sessions`` sessions can't be in any
     result and leave before pairs are made, and each pair is counted in one direction only.
+    Sessions are dealt to as many tasks as their songs need, since pairs are many more than songs.
     """
     spark = plays.sparkSession
     heard = plays.where("artist IS NOT NULL AND song IS NOT NULL").select("sessionId", "userId", "artist", "song").distinct()
     (heard.groupBy("artist", "song").agg(F.count("*").alias("n")).where(F.col("n") >= least_sessions)
      .select(F.monotonically_increasing_id().alias("id"), "artist", "song").write.parquet(f"{folder}/songs"))
     songs = spark.read.parquet(f"{folder}/songs")
-    heard = heard.join(songs, ["artist", "song"]).select("sessionId", "userId", "id")
+    heard.join(songs, ["artist", "song"]).select("sessionId", "userId", "id").write.parquet(f"{folder}/heard")
+    heard = spark.read.parquet(f"{folder}/heard")
+    heard = heard.repartition(heard.count() // PAIRED_ROWS + 1, "sessionId", "userId")
     pairs = (heard.withColumnRenamed("id", "a").join(heard.withColumnRenamed("id", "b"), ["sessionId", "userId"])
              .where("a < b").groupBy("a", "b").agg(F.count("*").alias("sessions"))
              .where(F.col("sessions") >= least_sessions))

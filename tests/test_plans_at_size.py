@@ -23,3 +23,12 @@ def test_quality_checks_copy_a_small_catalog(spark):
         assert "BroadcastHashJoin" in plan(quality.StarFrames(spark, data_dir("sf0.001")).fact)
     finally:
         spark.conf.unset(setting)
+
+
+def test_sessions_are_paired_by_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(suggestions, "PAIRED_ROWS", 100)
+    folder = data_dir("sf0.01")
+    together = suggestions.played_together(month_plays(tables.listen_events(spark, folder)), work_dir(spark, "pairs"))
+    tasks = spark.read.parquet(together.inputFiles()[0].rpartition("/")[0].replace("/songs", "/heard")).count() // 100 + 1
+    assert tasks > 8 and f", {tasks}), REPARTITION_BY_NUM" in plan(together)
+    assert assert_same_bag(together, suggestions.SONGS_PLAYED_TOGETHER_SQL, folder) > 0
