@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.plans import pipeline, reports, star
-from playmart.schemas import DIM_USER, EVENT_STAGE, FACT_SONGPLAY
+from playmart.schemas import DIM_USER, EVENT_STAGE, FACT_SONGPLAY, TableSpec
 from playmart.session import work_dir
-from playmart.sources.warehouse import clear_earlier_rows, write_table
+from playmart.sources.tables import read_in_small_tasks
+from playmart.sources.warehouse import clear_earlier_rows
+from playmart.sources.warehouse import write_table as store_table
 
 CANCELLED_PAGE = "Cancellation Confirmation"
 # Tables with rows of users, in the order in which they are rewritten, and the column that names the user.
@@ -28,6 +30,14 @@ def cancelled_users(events: DataFrame) -> DataFrame:
     return events.where((F.col("page") == CANCELLED_PAGE) & (F.col("userId") != "")).select(F.col("userId").alias("user_id")).distinct()
 
 
+def write_table(rows: DataFrame, table: TableSpec, path: str) -> None:
+    """Put the kept rows of a stored table in its place.
+
+    They were stored in order, so each task sorts what it read and no row is shuffled again.
+    """
+    store_table(rows.sortWithinPartitions(*table.sort_key) if table.sort_key else rows, table, path, sort=False)
+
+
 def erase_users(spark: SparkSession, warehouse: str, users: DataFrame) -> DataFrame:
     """Remove all rows of ``users`` (text ``user_id``) from the tables below ``warehouse``.
 
@@ -43,7 +53,7 @@ def erase_users(spark: SparkSession, warehouse: str, users: DataFrame) -> DataFr
 
     counts, kept = [], {}
     for table, column in USER_TABLES:
-        rows = spark.read.schema(table.schema).parquet(f"{warehouse}/{table.name}")
+        rows = read_in_small_tasks(spark, f"{warehouse}/{table.name}", table.schema)
         erased = keys(table.schema[column].dataType.simpleString())
         stored = rows.groupBy(F.col(column).alias("stored_key")).agg(F.count(F.lit(1)).alias("rows_erased"))
         counts.append(erased.join(stored, F.col("erased_key") == F.col("stored_key"), "left")

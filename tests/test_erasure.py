@@ -75,3 +75,15 @@ def test_a_run_after_a_stop_finishes(spark, warehouse, monkeypatch):
 def test_report_equals_its_sql(spark, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same_bag(erasure.erase_cancelled_users(spark, data_dir), erasure.ERASE_CANCELLED_USERS_SQL, data_dir)
+
+
+def test_kept_rows_are_not_shuffled(spark, warehouse, monkeypatch):
+    plans, store = [], erasure.store_table
+
+    def noted(rows, table, path, **how):
+        plans.append((how.get("sort"), rows._jdf.queryExecution().toString()))
+        store(rows, table, path, **how)
+
+    monkeypatch.setattr(erasure, "store_table", noted)
+    erasure.erase_cancelled_users(spark, "", warehouse)
+    assert plans and all(sort is False and "rangepartitioning" not in plan for sort, plan in plans)
