@@ -58,8 +58,8 @@ def run_pipeline(spark: SparkSession, stage_events: DataFrame, stage_songs: Data
     Row counts are read from the stored tables (Parquet footers answer them).
     """
     _write_side_by_side(warehouse, [(EVENT_STAGE, stage_events, False), (SONG_STAGE, stage_songs, False)])
-    ev = spark.read.parquet(f"{warehouse}/{EVENT_STAGE.name}")
-    so = spark.read.parquet(f"{warehouse}/{SONG_STAGE.name}")
+    ev = tables.read_in_small_tasks(spark, f"{warehouse}/{EVENT_STAGE.name}")
+    so = tables.read_in_small_tasks(spark, f"{warehouse}/{SONG_STAGE.name}")
     _write_side_by_side(warehouse, [(spec, build(ev, so), sort) for spec, build, sort in STAR_BUILDS])
     return row_counts(spark, warehouse, [t.name for t in ALL_TABLES])
 

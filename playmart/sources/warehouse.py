@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions import utc_date
@@ -89,6 +89,11 @@ def _spare_folder(path: str) -> str:
     return f"{parent}/.{name}.spare"
 
 
+def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:
+    # Names, places and browsers repeat throughout these tables, which zstd uses better than the default.
+    return rows.write.mode(mode).option("compression", "zstd")
+
+
 def replace_rows(rows: DataFrame, path: str) -> None:
     """Make the table at ``path`` hold exactly ``rows``, which may come from the table itself.
 
@@ -98,10 +103,10 @@ def replace_rows(rows: DataFrame, path: str) -> None:
     holds the earlier rows until the next load writes over them.
     """
     if stored_rows(rows.sparkSession, path) is None:
-        rows.write.mode("overwrite").parquet(path)
+        _writer(rows, "overwrite").parquet(path)
         return
     spare = _spare_folder(path)
-    rows.write.mode("overwrite").parquet(spare)
+    _writer(rows, "overwrite").parquet(spare)
     _swap_folders(rows.sparkSession, path, spare)
 
 
@@ -124,7 +129,7 @@ def write_table(df: DataFrame, spec: TableSpec, path: str, mode: str = "overwrit
     if mode == "overwrite":
         replace_rows(out, path)
     else:
-        out.write.mode(mode).parquet(path)
+        _writer(out, mode).parquet(path)
 
 
 def insert_append(df: DataFrame, spec: TableSpec, path: str) -> None:
