@@ -14,6 +14,7 @@ from playmart.plans.quality import DUPLICATE_CHECK_KEYS
 from playmart.plans.raw_load import count_copies
 from playmart.schemas import STAR_TABLES, TableSpec
 from playmart.sources import log_lines
+from playmart.sources.tables import read_in_small_tasks
 from playmart.sources.warehouse import conform, write_table
 
 
@@ -49,4 +50,4 @@ def audit_table(stored: DataFrame, true: DataFrame, table: TableSpec) -> DataFra
 def audit_star(spark: SparkSession, warehouse: str, true: dict[str, DataFrame]) -> DataFrame:
     """Compare each star table stored below ``warehouse`` with its true rows, copies included."""
     return reduce(DataFrame.unionByName, [
-        audit_table(spark.read.parquet(f"{warehouse}/{table.name}"), true[table.name], table) for table in STAR_TABLES])
+        audit_table(read_in_small_tasks(spark, f"{warehouse}/{table.name}"), true[table.name], table) for table in STAR_TABLES])
