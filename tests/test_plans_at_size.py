@@ -1,9 +1,9 @@
 """How the larger jobs deal out their work: what is shuffled, and by how many tasks."""
 
-from playmart.plans import quality, star_reports, suggestions
+from playmart.plans import quality, star, star_reports, suggestions
 from playmart.plans.reports import month_plays
 from playmart.session import work_dir
-from playmart.sources import tables
+from playmart.sources import staging, tables
 from tests.helpers import assert_same_bag, data_dir
 
 
@@ -32,3 +32,13 @@ def test_sessions_are_paired_by_as_many_tasks_as_they_need(spark, monkeypatch):
     tasks = spark.read.parquet(together.inputFiles()[0].rpartition("/")[0].replace("/songs", "/heard")).count() // 100 + 1
     assert tasks > 8 and f", {tasks}), REPARTITION_BY_NUM" in plan(together)
     assert assert_same_bag(together, suggestions.SONGS_PLAYED_TOGETHER_SQL, folder) > 0
+
+
+def test_plays_are_sorted_by_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(star, "SORTED_PLAYS", 100)
+    folder = data_dir("sf0.01")
+    events = staging.stage_event_log(spark, folder)
+    tasks = star.plays(events).count() // 100 + 1
+    fact = star.fact_songplay_in_time_order(events, staging.stage_song_catalog(spark, folder))
+    assert tasks > 8 and f", {tasks}), REPARTITION_BY_NUM" in plan(fact)
+    assert assert_same_bag(fact, star.FACT_SONGPLAY_SQL, folder) > 0
