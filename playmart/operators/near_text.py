@@ -56,6 +56,10 @@ def _keyed(rows: DataFrame, columns: list[str], edits: int, parts: Callable[[str
     return spread.select(*rows.columns, F.xxhash64("_way.number", *keys).alias("_key"))
 
 
+# Most rows on the right whose join keys, about ten a row, are copied to every executor.
+COPIED_ROWS = 2_000_000
+
+
 def join_near(left: DataFrame, right: DataFrame, texts: list[tuple[str, str]], edits: int = 2) -> DataFrame:
     """Pairs of rows whose ``texts`` differ by at most ``edits`` characters in all, with their number in ``edits``.
 
@@ -66,5 +70,10 @@ def join_near(left: DataFrame, right: DataFrame, texts: list[tuple[str, str]], e
     lefts, rights = [a for a, _ in texts], [b for _, b in texts]
     near = [F.levenshtein(a, b, edits) for a, b in texts]
     total = sum(near[1:], near[0])
-    return (_keyed(left, lefts, edits, _windows).join(_keyed(right, rights, edits, _segments), "_key").drop("_key")
+    keyed, offered = _keyed(left, lefts, edits, _windows), _keyed(right, rights, edits, _segments)
+    # Few of a left row's many keys meet any right row. The bare keys tell which, in a fraction of the memory that
+    # copies of the right rows take, and only left rows that meet one are shuffled.
+    keys = offered.select("_key")
+    met = keyed.join(F.broadcast(keys) if right.count() <= COPIED_ROWS else keys, "_key", "left_semi")
+    return (met.join(offered.hint("merge"), "_key").drop("_key")
             .where(F.least(*near, F.lit(0)) == 0).withColumn("edits", total).where(F.col("edits") <= edits).distinct())

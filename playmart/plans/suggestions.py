@@ -19,12 +19,18 @@ def plain_text(column: str) -> F.Column:
     return F.regexp_replace(F.lower(spaced), "^the ", "")
 
 
+# Plays that one task counts by artist and title. It then compares their pairs with the catalog, which takes far longer.
+COUNTED_PLAYS = 50_000
+
+
 def missing_pairs(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Played pairs of artist and song that the catalog doesn't hold exactly, with their plays.
 
     Plays are counted per pair first, so later joins meet one row per pair, however often it was played.
+    They are dealt to as many tasks as they need, so that the pairs of one task stay few in any month.
     """
-    played = (plays.where("artist IS NOT NULL AND song IS NOT NULL")
+    named = plays.where("artist IS NOT NULL AND song IS NOT NULL").select("artist", "song")
+    played = (named.repartition(named.count() // COUNTED_PLAYS + 1, "artist", "song")
               .groupBy("artist", "song").agg(F.count("*").alias("plays")))
     exact = songs.select(F.col("artist_name").alias("artist"), F.col("title").alias("song")).distinct()
     return played.join(exact, ["artist", "song"], "left_anti")

@@ -42,3 +42,13 @@ def test_plays_are_sorted_by_as_many_tasks_as_they_need(spark, monkeypatch):
     fact = star.fact_songplay_in_time_order(events, staging.stage_song_catalog(spark, folder))
     assert tasks > 8 and f", {tasks}), REPARTITION_BY_NUM" in plan(fact)
     assert assert_same_bag(fact, star.FACT_SONGPLAY_SQL, folder) > 0
+
+
+def test_played_pairs_are_looked_up_by_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(suggestions, "COUNTED_PLAYS", 100)
+    folder = data_dir("sf0.01")
+    plays = month_plays(tables.listen_events(spark, folder))
+    tasks = plays.where("artist IS NOT NULL AND song IS NOT NULL").count() // 100 + 1
+    near = suggestions.near_misses(plays, tables.song_catalog(spark, folder))
+    assert tasks > 8 and f", {tasks}), REPARTITION_BY_NUM" in plan(near)
+    assert assert_same_bag(near, suggestions.LINK_NEAR_MISS_PLAYS_SQL, folder) > 0
